@@ -14,10 +14,11 @@ NO_ID = "-1"
 
 # A decimal number as trace files write durations: optional sign, digits with
 # an optional point, optional exponent. A comma is not a decimal point.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# A whole number as trace files write counts and timestamps.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A whole number as trace files write counts and timestamps. Both patterns end
+# in \z (the very end), since $ would also accept a trailing line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +48,7 @@ def listed_ids(ids: Column | str, count: Column | str) -> Column:
 
 def parse_id_list(text: Column | str) -> Column:
     """Split a ``,``-separated id list, dropping trailing empty items."""
-    stripped = F.regexp_replace(_col(text), ",+$", "")
+    stripped = F.rtrim(_col(text), F.lit(","))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1)
     )

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasewise.functions.columns import finite
+from phasewise.session import fresh_dir
 
 # Log-scale resolution of the first selection pass: steps per power of two.
 COARSE_STEPS_PER_OCTAVE = 64
@@ -52,9 +53,19 @@ def _cols(by: Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
+def _values(df: DataFrame, value: str | Column, by: Sequence[str], materialize: bool = False) -> DataFrame:
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return df.select(*by, x.alias("_x")).where(finite("_x"))
+    vals = df.select(*by, x.alias("_x")).where(finite("_x"))
+    if materialize:
+        # The selection reads the values three times; write them once (group
+        # keys and one double per row) as a Parquet table in the shared
+        # checkpoint folder so the passes scan that instead of recomputing the
+        # input, and the lineage is cut.
+        spark = df.sparkSession
+        path = fresh_dir(spark, "values")
+        vals.write.parquet(path)
+        vals = spark.read.parquet(path)
+    return vals
 
 
 def _coarse_bucket(x: Column) -> Column:
@@ -149,15 +160,17 @@ def _select_quantiles(vals: DataFrame, coarse: DataFrame, probs: Sequence[float]
 
 
 def quantiles(
-    df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = (), materialize: bool = False
 ) -> DataFrame:
     """Exact order statistics: one ``(*by, p, value)`` row per group and ``p``.
 
     ``value`` is the element at 0-based position ``floor(n * p)`` of the
     group's finite values sorted ascending (``p = 1`` gives the maximum).
+    With ``materialize`` the values are first written once to a table in the
+    checkpoint folder (one job), so the three passes do not recompute ``df``.
     """
     by = _cols(by)
-    vals = _values(df, value, by)
+    vals = _values(df, value, by, materialize)
     return _select_quantiles(vals, _coarse_counts(vals, by), probs, by)
 
 
@@ -181,15 +194,17 @@ def distribution(
     value: str | Column,
     by: Sequence[str] = (),
     quantile_columns: Sequence[tuple[float, str]] = QUARTILES,
+    materialize: bool = False,
 ) -> DataFrame:
     """Count, mean, extremes and exact quantiles per group, one row per group.
 
     Columns: ``*by, n, mean, min, max`` and one column per quantile (by
     default ``q1, median, q3``). The summary reuses the first selection pass,
-    so the values are aggregated once for both.
+    so the values are aggregated once for both. ``materialize`` is as in
+    :func:`quantiles`.
     """
     by = _cols(by)
-    vals = _values(df, value, by)
+    vals = _values(df, value, by, materialize)
     coarse = _coarse_counts(vals, by)
     summ = coarse.groupBy(*by).agg(
         F.sum("_c").alias("n"),

@@ -35,7 +35,7 @@ LINE_ID_COLUMNS = ["trace_id", "file_name", "line_no"]
 
 def _clean(line: Column) -> Column:
     # One trailing carriage return (CRLF files) is not part of the line.
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -45,9 +45,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fewer than seven fields, ``duration`` when the third field is not a decimal
     number and ``count`` when the fifth or seventh is not an integer. Fields
     beyond the seventh are ignored.
+
+    The line is split once in a projection; the typed fields are then emitted
+    by a one-row ``inline`` generator. Filters on the typed fields stay above
+    the generator, so Catalyst cannot copy the split into every predicate.
     """
-    text = _clean(F.col(line_col))
-    df = lines.withColumn("_text", text).withColumn(
+    others = [c for c in lines.columns]
+    split = lines.select(*others, _clean(F.col(line_col)).alias("_text")).withColumn(
         "_fields", F.split(F.col("_text"), ";", -1)
     )
 
@@ -57,26 +61,29 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     npatterns = strict_int(field(4))
     njobs = strict_int(field(6))
-    is_header = F.substring_index(F.col("_text"), ";", 1) == "start"
+    text = F.col("_text")
+    is_header = text.startswith("start;") | (text == "start")
     reason = (
         F.when(is_header, F.lit(None).cast("string"))
-        .when(F.col("_text") == "", "blank")
+        .when(text == "", "blank")
         .when(F.size("_fields") < 7, "short")
         .when(~field(2).rlike(DECIMAL_PATTERN), "duration")
         .when(npatterns.isNull() | njobs.isNull(), "count")
     )
-    kind = F.when(is_header, "header").when(reason.isNotNull(), "bad").otherwise("phase")
-    return (
-        df.withColumn("_reason", reason)
-        .withColumn("_kind", kind)
-        .withColumn("phase_start", field(0))
-        .withColumn("phase_end", field(1))
-        .withColumn("duration", field(2).try_cast("double"))
-        .withColumn("patterns", parse_id_list(field(3)))
-        .withColumn("npatterns", npatterns)
-        .withColumn("jobs", parse_id_list(field(5)))
-        .withColumn("njobs", njobs)
+    record = F.struct(
+        reason.alias("_reason"),
+        field(0).alias("phase_start"),
+        field(1).alias("phase_end"),
+        field(2).try_cast("double").alias("duration"),
+        parse_id_list(field(3)).alias("patterns"),
+        npatterns.alias("npatterns"),
+        parse_id_list(field(5)).alias("jobs"),
+        njobs.alias("njobs"),
+        is_header.alias("_header"),
     )
+    typed = split.select(*others, F.inline(F.array(record)))
+    kind = F.when(F.col("_header"), "header").when(F.col("_reason").isNotNull(), "bad").otherwise("phase")
+    return typed.withColumn("_kind", kind).drop("_header")
 
 
 def parse_phase_lines(lines: DataFrame) -> DataFrame:
