@@ -11,11 +11,17 @@ from __future__ import annotations
 # lines (first field 'start') skipped, bad lines (blank, fewer than seven
 # fields, non-decimal duration, non-integer counts) left out, lists split on
 # ',' with trailing empty items dropped.
-PARSED_PHASE_LINES = r"""
+def parsed_lines(source: str, ids: str) -> str:
+    """CTEs ``classified`` (every row, with ``reason``) and ``good`` (typed
+    phases, ``ids`` first) over the rows of ``source`` with a ``line`` column."""
+    return _PARSED_TEMPLATE.replace("{source}", source).replace("{ids}", ids)
+
+
+_PARSED_TEMPLATE = r"""
 raw AS (
-  SELECT trace_id, file_name, line_no, line,
+  SELECT *,
          CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS t
-  FROM phase_lines
+  FROM {source}
 ), split_lines AS (
   SELECT *, string_split(t, ';') AS fs FROM raw
 ), typed AS (
@@ -38,7 +44,7 @@ raw AS (
               WHEN bad_count THEN 'count' END AS reason
   FROM typed
 ), good AS (
-  SELECT trace_id, file_name, line_no,
+  SELECT {ids},
          fs[1] AS phase_start, fs[2] AS phase_end,
          CAST(fs[3] AS DOUBLE) AS duration,
          CASE WHEN regexp_replace(fs[4], ',+$', '') = '' THEN []::VARCHAR[]
@@ -51,6 +57,8 @@ raw AS (
   WHERE NOT is_header AND reason IS NULL
 )"""
 
+PARSED_PHASE_LINES = parsed_lines("phase_lines", "trace_id, file_name, line_no")
+
 PARSE_PHASE_LINES = f"WITH {PARSED_PHASE_LINES}\nSELECT * FROM good"
 
 BAD_LINE_REPORT = f"""WITH {PARSED_PHASE_LINES}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,8 +30,10 @@ def _norm(v):
         return ("f", v)
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
-        return ("t", v.replace(tzinfo=None))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return ("t", v)
     return ("v", v)
 
 
