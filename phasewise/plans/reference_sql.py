@@ -183,3 +183,27 @@ TRACE_REPORT_SQL = {
     "pattern_time_slots": PATTERN_TIME_SLOTS,
     "pattern_time_slots_text": PATTERN_TIME_SLOTS_TEXT,
 }
+
+# Per trace file: all rows, headers, bad lines, phases, idle phases and rows
+# repeating a line number beyond the first.
+INGEST_FILE_AUDIT = f"""WITH {PARSED_PHASE_LINES},
+k AS (SELECT trace_id, file_name, line_no,
+             CASE WHEN is_header THEN 'header' WHEN reason IS NOT NULL THEN 'bad' ELSE 'phase' END AS kind,
+             CASE WHEN regexp_replace(fs[6], ',+$', '') = '-1' THEN 1 ELSE 0 END AS idle
+      FROM classified)
+SELECT trace_id, file_name, count(*) AS lines,
+       sum(CASE WHEN kind = 'header' THEN 1 ELSE 0 END) AS headers,
+       sum(CASE WHEN kind = 'bad' THEN 1 ELSE 0 END) AS bad,
+       sum(CASE WHEN kind = 'phase' THEN 1 ELSE 0 END) AS phases,
+       sum(CASE WHEN kind = 'phase' AND idle = 1 THEN 1 ELSE 0 END) AS idle,
+       count(*) - count(DISTINCT line_no) AS repeated
+FROM k GROUP BY trace_id, file_name"""
+
+# The typed table after loading every line identity (file_name, line_no) once.
+IDEMPOTENT_PHASE_LOAD = f"""WITH {parsed_lines(
+    "(SELECT * FROM phase_lines QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1)",
+    "trace_id, file_name, line_no")}
+SELECT * FROM good"""
+
+TRACE_REPORT_SQL["ingest_file_audit"] = INGEST_FILE_AUDIT
+TRACE_REPORT_SQL["idempotent_phase_load"] = IDEMPOTENT_PHASE_LOAD

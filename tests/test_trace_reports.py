@@ -16,3 +16,25 @@ def _query(name):
 def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     assert_same(_query(name)(spark, data_dir), data_dir, TRACE_REPORT_SQL[name])
+
+
+def test_file_audit_matches_reference_sql(spark, odd_dir):
+    from phasewise.plans.reference_sql import INGEST_FILE_AUDIT
+
+    assert_same(ingest.ingest_file_audit(spark, odd_dir), odd_dir, INGEST_FILE_AUDIT)
+
+
+def test_idempotent_load(spark, odd_dir, tmp_path):
+    from phasewise.plans.reference_sql import IDEMPOTENT_PHASE_LOAD
+    from phasewise.sources.tables import read_table
+
+    lines = read_table(spark, odd_dir, "phase_lines")
+    table, quarantine = str(tmp_path / "phases"), str(tmp_path / "quarantine")
+    # First a partial delivery, then everything, then everything again.
+    ingest.upsert_phase_lines(spark, lines.where("line_no % 3 = 0"), table, quarantine)
+    ingest.upsert_phase_lines(spark, lines, table, quarantine)
+    ingest.upsert_phase_lines(spark, lines, table, quarantine)
+    loaded = spark.read.parquet(table).drop("_bucket")
+    assert_same(loaded, odd_dir, IDEMPOTENT_PHASE_LOAD)
+    bad = spark.read.parquet(quarantine)
+    assert bad.count() == bad.select("file_name", "line_no").distinct().count()
