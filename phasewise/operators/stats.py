@@ -186,6 +186,7 @@ def summary(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataF
             F.min("_x").alias("min"),
             F.max("_x").alias("max"),
         )
+        .where(F.col("n") > 0)
     )
 
 
@@ -225,7 +226,8 @@ def distribution(
     )
     both = left.unionByName(right)
     picks = [F.max(c).alias(c) for c in ("n", "mean", "min", "max", *names)]
-    return both.groupBy(*by).agg(*picks)
+    # Without groups the aggregate has one row even for empty input; drop it.
+    return both.groupBy(*by).agg(*picks).where(F.col("n") > 0)
 
 
 def histogram(df: DataFrame, value: str | Column, buckets: int = 5, by: Sequence[str] = ()) -> DataFrame:
@@ -242,7 +244,7 @@ def histogram(df: DataFrame, value: str | Column, buckets: int = 5, by: Sequence
     by = _cols(by)
     k = buckets
     vals = _values(df, value, by)
-    bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).where(F.col("_lo").isNotNull())
     if by:
         placed = join_on_keys(vals, bounds, by)
         lo, hi = F.col("_lo"), F.col("_hi")
