@@ -25,7 +25,7 @@ from phasewise.operators.ranking import share_of_total, top_k, total
 from phasewise.operators.search import match_searches
 from phasewise.operators.stats import distribution, histogram, quantiles
 from phasewise.plans import analyses as A
-from phasewise.sources.tables import read_table
+from phasewise.sources.tables import read_spread, read_table
 
 PHASE_COLUMNS = ["trace_id", "phase_start", "phase_end", "duration", "patterns", "npatterns", "jobs", "njobs"]
 TRACE_PERCENTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
@@ -34,7 +34,7 @@ APPROX_PERCENTILES = (0.5, 0.95, 0.99)
 
 def phases_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``phases`` table of ``data_dir``."""
-    return read_table(spark, data_dir, "phases")
+    return read_spread(spark, data_dir, "phases")
 
 
 def _usable(df: DataFrame) -> DataFrame:

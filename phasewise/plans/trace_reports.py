@@ -22,12 +22,12 @@ from phasewise.plans import analyses as A
 from phasewise.session import fresh_dir
 from phasewise.sinks import reports as R
 from phasewise.sources.lines import parse_phase_lines
-from phasewise.sources.tables import read_table
+from phasewise.sources.tables import read_spread
 
 
 def parsed_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed phases of the good lines of ``<data_dir>/phase_lines.parquet``."""
-    return parse_phase_lines(read_table(spark, data_dir, "phase_lines"))
+    return parse_phase_lines(read_spread(spark, data_dir, "phase_lines"))
 
 
 def active_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def run_trace_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(report, line)`` rows of the written text folders.
     """
     out = fresh_dir(spark, "trace-reports")
-    written = run_reports(spark, read_table(spark, data_dir, "phase_lines"), out)
+    written = run_reports(spark, read_spread(spark, data_dir, "phase_lines"), out)
     text = spark.read.text(written)
     folder = F.regexp_extract(F.input_file_name(), r"/([^/]+)/part-[^/]*$", 1)
     return text.select(folder.alias("report"), F.col("value").alias("line"))

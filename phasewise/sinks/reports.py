@@ -2,8 +2,7 @@
 
 Every renderer returns a DataFrame with ``_order`` (a struct of sort keys)
 and ``line``. Numbers print as Java and Spark print doubles (``1.2345678E7``,
-``0.5``); a missing percentage prints as ``NaN``. Labels are French, as the
-original reports were.
+``0.5``); a missing percentage prints as ``NaN``. Labels are in French.
 """
 
 from __future__ import annotations

@@ -59,8 +59,6 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         # 0-based; null when the line has fewer fields.
         return F.get(F.col("_fields"), i)
 
-    npatterns = strict_int(field(4))
-    njobs = strict_int(field(6))
     text = F.col("_text")
     is_header = text.startswith("start;") | (text == "start")
     reason = (
@@ -68,22 +66,30 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(text == "", "blank")
         .when(F.size("_fields") < 7, "short")
         .when(~field(2).rlike(DECIMAL_PATTERN), "duration")
-        .when(npatterns.isNull() | njobs.isNull(), "count")
+        .when(strict_int(field(4)).isNull() | strict_int(field(6)).isNull(), "count")
     )
+    # The generator carries the reason and the raw field texts only; the
+    # typed columns are derived above it, so a query that never reads a list
+    # never splits it.
     record = F.struct(
         reason.alias("_reason"),
-        field(0).alias("phase_start"),
-        field(1).alias("phase_end"),
-        field(2).try_cast("double").alias("duration"),
-        parse_id_list(field(3)).alias("patterns"),
-        npatterns.alias("npatterns"),
-        parse_id_list(field(5)).alias("jobs"),
-        njobs.alias("njobs"),
         is_header.alias("_header"),
+        *[field(i).alias(f"_f{i}") for i in range(7)],
     )
     typed = split.select(*others, F.inline(F.array(record)))
     kind = F.when(F.col("_header"), "header").when(F.col("_reason").isNotNull(), "bad").otherwise("phase")
-    return typed.withColumn("_kind", kind).drop("_header")
+    return typed.select(
+        *others,
+        "_reason",
+        kind.alias("_kind"),
+        F.col("_f0").alias("phase_start"),
+        F.col("_f1").alias("phase_end"),
+        F.col("_f2").try_cast("double").alias("duration"),
+        parse_id_list("_f3").alias("patterns"),
+        strict_int("_f4").alias("npatterns"),
+        parse_id_list("_f5").alias("jobs"),
+        strict_int("_f6").alias("njobs"),
+    )
 
 
 def parse_phase_lines(lines: DataFrame) -> DataFrame:

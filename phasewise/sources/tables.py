@@ -15,3 +15,23 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one Parquet table; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than there are task slots.
+
+    A table stored as one large file or row group is read by one task; the
+    text parsing and unnesting that follow would then run on one core. Such a
+    scan is repartitioned to the default parallelism; a scan that already has
+    enough partitions (the usual case for large tables of many files) is left
+    as it is, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, spread over the task slots when it arrives in few partitions."""
+    return spread(read_table(spark, data_dir, name))
