@@ -78,7 +78,9 @@ def merge_periods(
     c = df if "_chunk" in df.columns else with_chunks(df, key, start, chunk_micros)
     by_trace = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(key, "_chunk").orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(key, "_chunk").orderBy(start, end).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame takes in every row tied in (start, end): which of the tied
+    # rows opened the period then does not matter, as they share its start.
+    upto = Window.partitionBy(key, "_chunk").orderBy(start, end).rangeBetween(Window.unboundedPreceding, 0)
 
     # Largest end of every earlier chunk, carried into each chunk.
     chunk_end = c.groupBy(key, "_chunk").agg(F.max(end).alias("_cmax"))

@@ -254,3 +254,23 @@ def test_no_python_in_plans(phases):
     for r in REPORTS:
         plan = r.analysis(phases)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, r.name
+
+
+def test_busy_periods_with_tied_rows(spark):
+    from phasewise.plans.phase_table import busy_periods_of
+
+    # Two distinct rows tied in (start, end) right after a gap, then a touching row.
+    rows = [
+        (1, "100", "200", 100.0, ["1"], 1, ["a"], 1),
+        (1, "300", "400", 100.0, ["1"], 1, ["a"], 1),
+        (1, "300", "400", None, ["1"], 1, ["a"], 1),
+        (1, "400", "450", 50.0, ["1"], 1, ["b"], 1),
+    ]
+    schema = (
+        "trace_id bigint, phase_start string, phase_end string, duration double, "
+        "patterns array<string>, npatterns int, jobs array<string>, njobs int"
+    )
+    for parts in (1, 3):
+        df = spark.createDataFrame(rows, schema).repartition(parts)
+        got = sorted((r["period_start"], r["period_end"], r["phases"]) for r in busy_periods_of(df).collect())
+        assert got == [(100, 200, 1), (300, 450, 3)]
