@@ -11,7 +11,9 @@ order is therefore cut into time *chunks* of ``chunk_micros`` (by start):
   the value from all earlier chunks into the first rows of the next.
 
 Tasks then hold one chunk of one trace at most, and the carried state is one
-row per chunk.
+row per chunk. The chunk tables are joined back on ``(key, _chunk)`` with a
+plain equi-join (keys are never null here), which keeps the rows in the
+partitioning they already have.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phasewise.operators.stats import join_on_keys
-
 # Width of an ordering chunk: ten minutes in microseconds.
 DEFAULT_CHUNK_MICROS = 600_000_000
 
@@ -31,7 +31,7 @@ def with_chunks(df: DataFrame, key: str, start: str, chunk_micros: int = DEFAULT
     The later aggregates and windows on these keys reuse this partitioning.
     """
     c = df.withColumn("_chunk", F.floor(F.col(start) / F.lit(chunk_micros)).cast("long"))
-    return c.repartition(key, "_chunk")
+    return c.where(F.col(key).isNotNull() & F.col("_chunk").isNotNull()).repartition(key, "_chunk")
 
 
 def continuity_gaps(
@@ -50,11 +50,14 @@ def continuity_gaps(
     c = df if "_chunk" in df.columns else with_chunks(df, key, start, chunk_micros)
     inner = Window.partitionBy(key, "_chunk").orderBy(start, end)
     rows = c.withColumn("_prev", F.lag(end).over(inner))
-    last = c.groupBy(key, "_chunk").agg(F.max(F.struct(start, end)).alias("_last"))
+    # The chunk summary reads the window's column (which never changes the
+    # maximum, as start and end order first), so Catalyst keeps the window and
+    # the de-duplication under it and both branches share one shuffle.
+    last = rows.groupBy(key, "_chunk").agg(F.max(F.struct(start, end, "_prev")).alias("_last"))
     carry = last.select(
         key, "_chunk", F.lag(F.col(f"_last.{end}")).over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry")
     )
-    joined = join_on_keys(rows, carry, [key, "_chunk"])
+    joined = rows.join(carry, [key, "_chunk"])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     out = joined.select(
         F.col(key), prev.alias("prev_end"), F.col(start).alias("next_start"), (F.col(start) - prev).alias("gap")
@@ -82,19 +85,24 @@ def merge_periods(
     # rows opened the period then does not matter, as they share its start.
     upto = Window.partitionBy(key, "_chunk").orderBy(start, end).rangeBetween(Window.unboundedPreceding, 0)
 
-    # Largest end of every earlier chunk, carried into each chunk.
-    chunk_end = c.groupBy(key, "_chunk").agg(F.max(end).alias("_cmax"))
+    # Largest end of the earlier rows of the chunk, and of every earlier chunk
+    # (carried). Chunk summaries come from the windowed rows, so all branches
+    # share one shuffle of the phases.
+    ran = c.withColumn("_run", F.max(end).over(before))
+    # greatest(end, _run) has the same maximum as end; reading _run keeps the
+    # window (and the de-duplication under it) in this branch too.
+    chunk_end = ran.groupBy(key, "_chunk").agg(F.max(F.greatest(F.col(end), F.col("_run"))).alias("_cmax"))
     carry_end = chunk_end.select(key, "_chunk", F.max("_cmax").over(by_trace).alias("_carry_end"))
     marked = (
-        join_on_keys(c, carry_end, [key, "_chunk"])
-        .withColumn("_seen", F.greatest(F.max(end).over(before), F.col("_carry_end")))
+        ran.join(carry_end, [key, "_chunk"])
+        .withColumn("_seen", F.greatest(F.col("_run"), F.col("_carry_end")))
         .withColumn("_new", F.col("_seen").isNull() | (F.col(start) > F.col("_seen")))
     )
     # A row's period is the start of the last opening row at or before it.
     opened = F.when(F.col("_new"), F.col(start))
     chunk_open = marked.groupBy(key, "_chunk").agg(F.max(opened).alias("_copen"))
     carry_open = chunk_open.select(key, "_chunk", F.max("_copen").over(by_trace).alias("_carry_open"))
-    periods = join_on_keys(marked, carry_open, [key, "_chunk"]).withColumn(
+    periods = marked.join(carry_open, [key, "_chunk"]).withColumn(
         "_period", F.coalesce(F.max(opened).over(upto), F.col("_carry_open"))
     )
     return periods.groupBy(key, "_period").agg(

@@ -353,7 +353,7 @@ def write_distinct_phases(spark: SparkSession, data_dir: str, path: str) -> None
 # Interval checks ---------------------------------------------------------------
 
 
-def _timed_distinct(phases: DataFrame, chunk_micros: int) -> DataFrame:
+def _timed_distinct(phases: DataFrame, chunk_micros: int, active_only: bool = False) -> DataFrame:
     """Distinct rows with integer start and end, partitioned by (trace, chunk).
 
     The de-duplication, the windows and the chunk joins all reuse the one
@@ -361,6 +361,8 @@ def _timed_distinct(phases: DataFrame, chunk_micros: int) -> DataFrame:
     """
     timed = phases.select(*PHASE_COLUMNS, micros("phase_start").alias("start_us"), micros("phase_end").alias("end_us"))
     timed = timed.where(F.col("start_us").isNotNull() & F.col("end_us").isNotNull())
+    if active_only:
+        timed = active_phases(timed)
     return with_chunks(timed, "trace_id", "start_us", chunk_micros).dropDuplicates()
 
 
@@ -377,8 +379,7 @@ def trace_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busy_periods_of(phases: DataFrame, chunk_micros: int = DEFAULT_CHUNK_MICROS) -> DataFrame:
     """Runs of overlapping or touching non-idle phases merged into periods."""
-    active = active_phases(_timed_distinct(phases, chunk_micros))
-    periods = merge_periods(active)
+    periods = merge_periods(_timed_distinct(phases, chunk_micros, active_only=True))
     return periods.select(
         "trace_id", "period_start", "period_end", "phases",
         (F.col("period_end") - F.col("period_start")).alias("busy_duration"),
