@@ -20,11 +20,14 @@ from phasewise.session import build_session
 
 
 def _reports(args: argparse.Namespace) -> int:
-    from phasewise.plans.trace_reports import run_reports
+    from phasewise.plans.trace_reports import run_analysis, run_reports
     from phasewise.sources.lines import read_trace_text
 
     spark = build_session(args.master)
     lines = read_trace_text(spark, args.text) if args.text else spark.read.parquet(args.lines)
+    if args.only:
+        print(run_analysis(spark, args.only, lines, args.output, wanted=args.patterns))
+        return 0
     for path in run_reports(spark, lines, args.output, wanted=args.patterns):
         print(path)
     return 0
@@ -50,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--lines", help="a Parquet line table (trace_id, file_name, line_no, line)")
     rep.add_argument("--output", required=True, help="folder for the reports; must not exist")
     rep.add_argument("--patterns", nargs="+", default=["1", "2", "3", "4"], help="pattern ids of the time-slot search")
+    rep.add_argument("--only", default=None, help="write just this report (its name) to --output")
     rep.set_defaults(run=_reports)
 
     fd = sub.add_parser("feed", help="process the arrived feed files once")

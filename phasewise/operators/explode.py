@@ -39,3 +39,8 @@ def explode_patterns(
 ) -> DataFrame:
     """One row per listed pattern, column ``pattern``."""
     return explode_ids(df, "patterns", "npatterns", "pattern", keep, join_single)
+
+
+def time_slots(df: DataFrame) -> DataFrame:
+    """``(phase_start, phase_end)`` of each phase, as written; no sorting or merging."""
+    return df.select("phase_start", "phase_end")

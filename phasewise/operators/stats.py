@@ -53,9 +53,14 @@ def _cols(by: Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _values(df: DataFrame, value: str | Column, by: Sequence[str], materialize: bool = False) -> DataFrame:
+def measure(df: DataFrame, value: str | Column, by: Sequence[str] = (), out: str = "value") -> DataFrame:
+    """``(*by, out)``: the measured column (duration or a stored count) as a double."""
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    vals = df.select(*by, x.alias("_x")).where(finite("_x"))
+    return df.select(*_cols(by), x.alias(out))
+
+
+def _values(df: DataFrame, value: str | Column, by: Sequence[str], materialize: bool = False) -> DataFrame:
+    vals = measure(df, value, by, "_x").where(finite("_x"))
     if materialize:
         # The selection reads the values three times; write them once (group
         # keys and one double per row) as a Parquet table in the shared

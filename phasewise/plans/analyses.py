@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.functions.columns import strict_int
-from phasewise.operators.explode import explode_jobs, explode_patterns
+from phasewise.operators.explode import explode_jobs, explode_patterns, time_slots
 from phasewise.operators.filters import (
     active_phases,
     any_pattern_phases,
@@ -171,4 +171,4 @@ def top_patterns_keep_ties(phases: DataFrame, k: int = TOP) -> DataFrame:
 
 def pattern_time_slots(phases: DataFrame, wanted: Sequence[str] = DEFAULT_WANTED) -> DataFrame:
     """Start and end of every phase holding all wanted patterns; no shuffle."""
-    return phases_containing(phases, wanted).select("phase_start", "phase_end")
+    return time_slots(phases_containing(phases, wanted))

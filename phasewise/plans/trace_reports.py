@@ -189,6 +189,27 @@ def report_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_all(parsed_phases(spark, data_dir))
 
 
+def run_analysis(
+    spark: SparkSession,
+    name: str,
+    lines: DataFrame,
+    output: str,
+    wanted: Sequence[str] = A.DEFAULT_WANTED,
+) -> str:
+    """Run one named report over ``lines`` and write it to ``output``.
+
+    ``output`` must not exist. Returns ``output``.
+    """
+    by_name = {r.name: r for r in REPORTS}
+    if name not in by_name:
+        raise ValueError(f"unknown report {name!r}; known: {', '.join(by_name)}")
+    report = by_name[name]
+    phases = parse_phase_lines(lines)
+    result = A.pattern_time_slots(phases, wanted) if name == "pattern_time_slots" else report.analysis(phases)
+    R.write_report(report.render(result), output, single_file=report.single_file)
+    return output
+
+
 def run_reports(
     spark: SparkSession,
     lines: DataFrame,

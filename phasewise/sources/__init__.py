@@ -5,6 +5,7 @@ from phasewise.sources.lines import (
     bad_lines,
     classify_lines,
     parse_phase_lines,
+    read_phases,
     read_trace_text,
 )
 from phasewise.sources.tables import read_table
@@ -14,6 +15,7 @@ __all__ = [
     "bad_lines",
     "classify_lines",
     "parse_phase_lines",
+    "read_phases",
     "read_table",
     "read_trace_text",
 ]

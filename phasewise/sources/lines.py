@@ -127,3 +127,8 @@ def read_trace_text(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+def read_phases(spark: SparkSession, path: str) -> DataFrame:
+    """Typed phases of the trace text files at ``path`` (a file, folder or glob)."""
+    return parse_phase_lines(read_trace_text(spark, path))

@@ -274,3 +274,20 @@ def test_busy_periods_with_tied_rows(spark):
         df = spark.createDataFrame(rows, schema).repartition(parts)
         got = sorted((r["period_start"], r["period_end"], r["phases"]) for r in busy_periods_of(df).collect())
         assert got == [(100, 200, 1), (300, 450, 3)]
+
+
+def test_run_analysis_one_report(spark, tmp_path):
+    from phasewise.plans.trace_reports import run_analysis
+
+    out = run_analysis(spark, "total_idle_duration", lines_df(spark, TRACE), str(tmp_path / "idle"))
+    assert read_part(out) == ["Duree total des phases idle : 100.0"]
+    with pytest.raises(ValueError):
+        run_analysis(spark, "no_such_report", lines_df(spark, TRACE), str(tmp_path / "x"))
+
+
+def test_read_phases_from_text(spark, tmp_path):
+    from phasewise.sources.lines import read_phases
+
+    path = tmp_path / "trace.csv"
+    path.write_text(TRACE + "\n")
+    assert stats_tuple(one(A.active_duration_stats(read_phases(spark, str(path))))) == (8, 48.75, 10, 110, 30, 50, 70)
