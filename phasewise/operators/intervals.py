@@ -108,3 +108,33 @@ def merge_periods(
     return periods.groupBy(key, "_period").agg(
         F.min(start).alias("period_start"), F.max(end).alias("period_end"), F.count(F.lit(1)).alias("phases")
     ).drop("_period")
+
+
+def with_previous(
+    df: DataFrame,
+    cols: list[str],
+    key: str = "trace_id",
+    start: str = "start_us",
+    end: str = "end_us",
+    chunk_micros: int = DEFAULT_CHUNK_MICROS,
+) -> DataFrame:
+    """Add ``_prev_<col>`` for each of ``cols``: the value on the previous row
+    of the same ``key`` in ``(start, end, *cols)`` order (null on the first).
+
+    Ordering on the columns themselves after start and end makes the order
+    total up to exact repeats, so the result does not depend on partitioning.
+    """
+    c = df if "_chunk" in df.columns else with_chunks(df, key, start, chunk_micros)
+    order = [start, end, *cols]
+    inner = Window.partitionBy(key, "_chunk").orderBy(*order)
+    rows = c.select("*", *[F.lag(x).over(inner).alias(f"_lag_{x}") for x in cols])
+    # The last row of each chunk; reading a window column keeps the shared shuffle.
+    last = rows.groupBy(key, "_chunk").agg(F.max(F.struct(*order, f"_lag_{cols[0]}")).alias("_last"))
+    by_trace = Window.partitionBy(key).orderBy("_chunk")
+    carry = last.select(key, "_chunk", *[F.lag(f"_last.{x}").over(by_trace).alias(f"_carry_{x}") for x in cols])
+    first = F.row_number().over(inner) == 1
+    out = rows.join(carry, [key, "_chunk"]).select(
+        *rows.columns,
+        *[F.when(first, F.col(f"_carry_{x}")).otherwise(F.col(f"_lag_{x}")).alias(f"_prev_{x}") for x in cols],
+    )
+    return out.drop(*[f"_lag_{x}" for x in cols])

@@ -20,7 +20,7 @@ from phasewise.functions.columns import finite, is_none_list, micros
 from phasewise.operators.approx import approx_distinct, approx_quantiles
 from phasewise.operators.explode import explode_jobs, explode_patterns
 from phasewise.operators.filters import active_phases, any_pattern_phases, patterned_phases, usable_durations
-from phasewise.operators.intervals import DEFAULT_CHUNK_MICROS, continuity_gaps, merge_periods, with_chunks
+from phasewise.operators.intervals import DEFAULT_CHUNK_MICROS, continuity_gaps, merge_periods, with_chunks, with_previous
 from phasewise.operators.ranking import share_of_total, top_k, total
 from phasewise.operators.search import match_searches
 from phasewise.operators.stats import distribution, histogram, quantiles
@@ -391,6 +391,47 @@ def busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy_periods_of(phases_of(spark, data_dir))
 
 
+def pattern_transitions_of(phases: DataFrame, chunk_micros: int = DEFAULT_CHUNK_MICROS) -> DataFrame:
+    """How often the pattern set changes from one set to another between
+    consecutive distinct phases of a trace, over all traces.
+
+    A phase's set is its distinct pattern ids sorted and joined by ``,``
+    (``-1`` for none). Phases are ordered by start, end and set within their
+    trace; a pair counts when the two sets differ.
+    """
+    timed = _timed_distinct(phases, chunk_micros)
+    keyed = timed.withColumn("pattern_set", F.array_join(F.array_sort(F.array_distinct("patterns")), ","))
+    paired = with_previous(keyed, ["pattern_set"])
+    changes = paired.where(F.col("_prev_pattern_set").isNotNull() & (F.col("_prev_pattern_set") != F.col("pattern_set")))
+    return changes.groupBy(F.col("_prev_pattern_set").alias("from_patterns"), F.col("pattern_set").alias("to_patterns")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
+def pattern_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of pattern-set changes between consecutive phases of the traces."""
+    return pattern_transitions_of(phases_of(spark, data_dir))
+
+
+def hourly_idle_share_by_trace_of(phases: DataFrame) -> DataFrame:
+    """Per trace and UTC hour of phase start: usable time, idle time, idle percent.
+
+    A phase counts wholly in the hour its start falls in; rows whose start is
+    not whole microseconds are left out.
+    """
+    hour_us = F.floor(micros("phase_start") / F.lit(3_600_000_000)).cast("long") * F.lit(3_600_000_000)
+    timed = phases.withColumn("_hour", hour_us).where(F.col("_hour").isNotNull())
+    parts = _idle_parts(timed, ["trace_id", "_hour"])
+    return _with_idle_pct(parts).select(
+        "trace_id", F.timestamp_micros("_hour").alias("hour"), "total_duration", "idle_duration", "idle_pct"
+    )
+
+
+def hourly_idle_share_by_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trace and hour, the idle part of phase time, in percent."""
+    return hourly_idle_share_by_trace_of(phases_of(spark, data_dir))
+
+
 # Pattern searches ------------------------------------------------------------
 
 

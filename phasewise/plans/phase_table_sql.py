@@ -195,6 +195,22 @@ BATCH_PATTERN_SEARCH = """SELECT s.search_id, p.trace_id, p.phase_start, p.phase
 FROM pattern_searches s JOIN phases p
   ON len(s.wanted) > 0 AND p.npatterns >= len(s.wanted) AND list_has_all(p.patterns, s.wanted)"""
 
+PATTERN_TRANSITIONS = f"""WITH t AS (
+  SELECT trace_id, s, e, array_to_string(list_sort(list_distinct(patterns)), ',') AS pattern_set FROM ({_TIMED})),
+p AS (SELECT pattern_set, lag(pattern_set) OVER (PARTITION BY trace_id ORDER BY s, e, pattern_set) AS prev FROM t)
+SELECT prev AS from_patterns, pattern_set AS to_patterns, count(*) AS transitions
+FROM p WHERE prev IS NOT NULL AND prev <> pattern_set GROUP BY prev, pattern_set"""
+
+HOURLY_IDLE_SHARE_BY_TRACE = f"""WITH h AS (
+  SELECT *, CAST(floor(CAST(phase_start AS BIGINT) / 3600000000) AS BIGINT) * 3600000000 AS hour_us
+  FROM phases WHERE regexp_full_match(phase_start, '[+-]?[0-9]+')),
+t AS (SELECT trace_id, hour_us,
+             coalesce(sum(CASE WHEN {_FINITE} THEN duration END), 0.0) AS total_duration,
+             coalesce(sum(CASE WHEN {_FINITE} AND jobs = ['-1'] THEN duration END), 0.0) AS idle_duration
+      FROM h GROUP BY trace_id, hour_us)
+SELECT trace_id, make_timestamp(hour_us) AS hour, total_duration, idle_duration,
+       CASE WHEN total_duration = 0 THEN NULL ELSE idle_duration / total_duration * 100 END AS idle_pct FROM t"""
+
 # Reference SQL per analysis name.
 PHASE_TABLE_SQL = {
     "distinct_jobs_by_trace": DISTINCT_JOBS_BY_TRACE,
@@ -223,4 +239,6 @@ PHASE_TABLE_SQL = {
     "trace_continuity_check": TRACE_CONTINUITY_CHECK,
     "busy_periods": BUSY_PERIODS,
     "batch_pattern_search": BATCH_PATTERN_SEARCH,
+    "pattern_transitions": PATTERN_TRANSITIONS,
+    "hourly_idle_share_by_trace": HOURLY_IDLE_SHARE_BY_TRACE,
 }

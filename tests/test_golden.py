@@ -291,3 +291,18 @@ def test_read_phases_from_text(spark, tmp_path):
     path = tmp_path / "trace.csv"
     path.write_text(TRACE + "\n")
     assert stats_tuple(one(A.active_duration_stats(read_phases(spark, str(path))))) == (8, 48.75, 10, 110, 30, 50, 70)
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 10**15])
+def test_chunk_width_does_not_change_interval_results(spark, odd_dir, chunk):
+    from phasewise.plans import phase_table as P
+
+    phases = spark.read.parquet(os.path.join(odd_dir, "phases.parquet"))
+    reference = {
+        "gaps": sorted(tuple(r) for r in P.trace_continuity_check_of(phases, 600_000_000).collect()),
+        "periods": sorted(tuple(r) for r in P.busy_periods_of(phases, 600_000_000).collect()),
+        "transitions": sorted(tuple(r) for r in P.pattern_transitions_of(phases, 600_000_000).collect()),
+    }
+    assert sorted(tuple(r) for r in P.trace_continuity_check_of(phases, chunk).collect()) == reference["gaps"]
+    assert sorted(tuple(r) for r in P.busy_periods_of(phases, chunk).collect()) == reference["periods"]
+    assert sorted(tuple(r) for r in P.pattern_transitions_of(phases, chunk).collect()) == reference["transitions"]
