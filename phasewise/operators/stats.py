@@ -235,7 +235,9 @@ def distribution(
     return both.groupBy(*by).agg(*picks).where(F.col("n") > 0)
 
 
-def histogram(df: DataFrame, value: str | Column, buckets: int = 5, by: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    df: DataFrame, value: str | Column, buckets: int = 5, by: Sequence[str] = (), materialize: bool = False
+) -> DataFrame:
     """Equal-width buckets from each group's min to max, with counts.
 
     One ``(*by, bucket, lower, upper, n)`` row per bucket, empty buckets
@@ -243,12 +245,13 @@ def histogram(df: DataFrame, value: str | Column, buckets: int = 5, by: Sequence
     ``lo + (i+1)*(hi-lo)/k`` (exactly ``hi`` for the last) and value ``x`` goes
     to ``min(floor((x-lo)/(hi-lo)*k), k-1)``, so inner edges go up. With
     ``lo == hi`` there is one bucket ``[lo, lo]`` holding every value.
+    ``materialize`` is as in :func:`quantiles` (the values are read twice).
     """
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
     by = _cols(by)
     k = buckets
-    vals = _values(df, value, by)
+    vals = _values(df, value, by, materialize)
     bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).where(F.col("_lo").isNotNull())
     if by:
         placed = join_on_keys(vals, bounds, by)

@@ -9,7 +9,9 @@ gives, or the ``phases`` table) and returns a lazy result DataFrame:
 * rankings with a ``rank`` column starting at 1.
 
 Which column tells a phase is idle differs between analyses on purpose (see
-:mod:`phasewise.operators.filters`).
+:mod:`phasewise.operators.filters`). Distributions and histograms take
+``materialize``: write the measured values once before the passes that read
+them (worth it when the phases are parsed from text on the fly).
 """
 
 from __future__ import annotations
@@ -39,44 +41,44 @@ HISTOGRAM_BUCKETS = 5
 TOP = 10
 
 
-def active_duration_stats(phases: DataFrame) -> DataFrame:
+def active_duration_stats(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Distribution of the duration of non-idle phases (job list not ``["-1"]``)."""
-    return distribution(active_phases(phases), "duration")
+    return distribution(active_phases(phases), "duration", materialize=materialize)
 
 
-def active_duration_histogram(phases: DataFrame) -> DataFrame:
+def active_duration_histogram(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Five equal-width buckets of the duration of non-idle phases."""
-    return histogram(active_phases(phases), "duration", HISTOGRAM_BUCKETS)
+    return histogram(active_phases(phases), "duration", HISTOGRAM_BUCKETS, materialize=materialize)
 
 
-def idle_duration_stats(phases: DataFrame) -> DataFrame:
+def idle_duration_stats(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Distribution of the duration of idle phases (job list ``["-1"]``)."""
-    return distribution(idle_phases(phases), "duration")
+    return distribution(idle_phases(phases), "duration", materialize=materialize)
 
 
-def idle_duration_histogram(phases: DataFrame) -> DataFrame:
+def idle_duration_histogram(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Five equal-width buckets of the duration of idle phases."""
-    return histogram(idle_phases(phases), "duration", HISTOGRAM_BUCKETS)
+    return histogram(idle_phases(phases), "duration", HISTOGRAM_BUCKETS, materialize=materialize)
 
 
-def pattern_count_stats(phases: DataFrame) -> DataFrame:
+def pattern_count_stats(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Distribution of the stored pattern count of non-idle phases."""
-    return distribution(active_phases(phases), "npatterns")
+    return distribution(active_phases(phases), "npatterns", materialize=materialize)
 
 
-def pattern_count_histogram(phases: DataFrame) -> DataFrame:
+def pattern_count_histogram(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Five equal-width buckets of the stored pattern count of non-idle phases."""
-    return histogram(active_phases(phases), "npatterns", HISTOGRAM_BUCKETS)
+    return histogram(active_phases(phases), "npatterns", HISTOGRAM_BUCKETS, materialize=materialize)
 
 
-def job_count_stats(phases: DataFrame) -> DataFrame:
+def job_count_stats(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Distribution of the stored job count of non-idle phases."""
-    return distribution(active_phases(phases), "njobs")
+    return distribution(active_phases(phases), "njobs", materialize=materialize)
 
 
-def job_count_histogram(phases: DataFrame) -> DataFrame:
+def job_count_histogram(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Five equal-width buckets of the stored job count of non-idle phases."""
-    return histogram(active_phases(phases), "njobs", HISTOGRAM_BUCKETS)
+    return histogram(active_phases(phases), "njobs", HISTOGRAM_BUCKETS, materialize=materialize)
 
 
 def single_pattern_durations(phases: DataFrame) -> DataFrame:
@@ -91,14 +93,14 @@ def single_pattern_durations(phases: DataFrame) -> DataFrame:
     return alone.select(key.alias("pattern"), "duration").where(F.col("pattern").isNotNull())
 
 
-def single_pattern_duration_stats(phases: DataFrame) -> DataFrame:
+def single_pattern_duration_stats(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Per pattern alone in its phase, the distribution of the phase duration."""
-    return distribution(single_pattern_durations(phases), "duration", by=["pattern"])
+    return distribution(single_pattern_durations(phases), "duration", by=["pattern"], materialize=materialize)
 
 
-def single_pattern_duration_histogram(phases: DataFrame) -> DataFrame:
+def single_pattern_duration_histogram(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Per pattern alone in its phase, five duration buckets with its own edges."""
-    return histogram(single_pattern_durations(phases), "duration", HISTOGRAM_BUCKETS, by=["pattern"])
+    return histogram(single_pattern_durations(phases), "duration", HISTOGRAM_BUCKETS, by=["pattern"], materialize=materialize)
 
 
 def job_totals(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -113,14 +115,14 @@ def job_totals(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return total(members, by=[*by, "job"])
 
 
-def job_total_duration_stats(phases: DataFrame) -> DataFrame:
+def job_total_duration_stats(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Distribution of the per-job totals."""
-    return distribution(job_totals(phases), "total_duration")
+    return distribution(job_totals(phases), "total_duration", materialize=materialize)
 
 
-def job_total_duration_histogram(phases: DataFrame) -> DataFrame:
+def job_total_duration_histogram(phases: DataFrame, materialize: bool = False) -> DataFrame:
     """Five equal-width buckets of the per-job totals."""
-    return histogram(job_totals(phases), "total_duration", HISTOGRAM_BUCKETS)
+    return histogram(job_totals(phases), "total_duration", HISTOGRAM_BUCKETS, materialize=materialize)
 
 
 def top_jobs(phases: DataFrame, k: int = TOP) -> DataFrame:

@@ -3,6 +3,8 @@
 Each ``<report>(spark, data_dir)`` function reads the ``phase_lines`` table of
 ``data_dir``, keeps the good lines (headers skipped, bad lines left out,
 repeats kept) and returns one analysis of :mod:`phasewise.plans.analyses`.
+Distributions and histograms parse the text once and write the measured
+values to the checkpoint folder, so their passes do not parse it again.
 
 :func:`run_trace_reports` is the batch job behind ``python -m phasewise``: it
 parses the lines once into a typed Parquet table below the output folder,
@@ -32,62 +34,62 @@ def parsed_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, extremes and exact quartiles of the duration of non-idle phases."""
-    return A.active_duration_stats(parsed_phases(spark, data_dir))
+    return A.active_duration_stats(parsed_phases(spark, data_dir), materialize=True)
 
 
 def active_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-width duration buckets of non-idle phases."""
-    return A.active_duration_histogram(parsed_phases(spark, data_dir))
+    return A.active_duration_histogram(parsed_phases(spark, data_dir), materialize=True)
 
 
 def idle_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, extremes and exact quartiles of the duration of idle phases."""
-    return A.idle_duration_stats(parsed_phases(spark, data_dir))
+    return A.idle_duration_stats(parsed_phases(spark, data_dir), materialize=True)
 
 
 def idle_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-width duration buckets of idle phases."""
-    return A.idle_duration_histogram(parsed_phases(spark, data_dir))
+    return A.idle_duration_histogram(parsed_phases(spark, data_dir), materialize=True)
 
 
 def pattern_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the stored pattern count of non-idle phases."""
-    return A.pattern_count_stats(parsed_phases(spark, data_dir))
+    return A.pattern_count_stats(parsed_phases(spark, data_dir), materialize=True)
 
 
 def pattern_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-width buckets of the stored pattern count of non-idle phases."""
-    return A.pattern_count_histogram(parsed_phases(spark, data_dir))
+    return A.pattern_count_histogram(parsed_phases(spark, data_dir), materialize=True)
 
 
 def job_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the stored job count of non-idle phases."""
-    return A.job_count_stats(parsed_phases(spark, data_dir))
+    return A.job_count_stats(parsed_phases(spark, data_dir), materialize=True)
 
 
 def job_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-width buckets of the stored job count of non-idle phases."""
-    return A.job_count_histogram(parsed_phases(spark, data_dir))
+    return A.job_count_histogram(parsed_phases(spark, data_dir), materialize=True)
 
 
 def single_pattern_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pattern alone in its phase, the duration distribution."""
-    return A.single_pattern_duration_stats(parsed_phases(spark, data_dir))
+    return A.single_pattern_duration_stats(parsed_phases(spark, data_dir), materialize=True)
 
 
 def single_pattern_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pattern alone in its phase, five duration buckets with its own edges."""
-    return A.single_pattern_duration_histogram(parsed_phases(spark, data_dir))
+    return A.single_pattern_duration_histogram(parsed_phases(spark, data_dir), materialize=True)
 
 
 def job_total_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the total time each job is present in patterned phases."""
-    return A.job_total_duration_stats(parsed_phases(spark, data_dir))
+    return A.job_total_duration_stats(parsed_phases(spark, data_dir), materialize=True)
 
 
 def job_total_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-width buckets of the per-job totals."""
-    return A.job_total_duration_histogram(parsed_phases(spark, data_dir))
+    return A.job_total_duration_histogram(parsed_phases(spark, data_dir), materialize=True)
 
 
 def top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
