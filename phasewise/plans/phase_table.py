@@ -249,15 +249,19 @@ def pattern_phase_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_pattern_time_of(phases: DataFrame) -> DataFrame:
     """Total time and pair count per ``(job, pattern)`` listed in the same phase.
 
-    Lists are used as stored. The pairs of a row are made and partially
-    aggregated in the same task, so only per-partition sums are shuffled.
+    Lists are used as stored (an id listed twice pairs twice). Rows are first
+    unnested by job and pre-aggregated per ``(job, pattern list)`` (partially,
+    before any shuffle); the job-pattern pairs are then made once per distinct
+    list rather than once per phase.
     """
     both = active_phases(patterned_phases(_usable(phases)))
-    jobs = both.select(F.explode("jobs").alias("job"), "patterns", "duration")
-    pairs = jobs.select("job", F.explode("patterns").alias("pattern"), "duration")
-    return pairs.groupBy("job", "pattern").agg(
-        F.sum("duration").alias("total_duration"), F.count(F.lit(1)).alias("phases")
+    per_list = (
+        both.select(F.explode("jobs").alias("job"), F.array_sort("patterns").alias("_ps"), "duration")
+        .groupBy("job", "_ps")
+        .agg(F.sum("duration").alias("_d"), F.count(F.lit(1)).alias("_n"))
     )
+    pairs = per_list.select("job", F.explode("_ps").alias("pattern"), "_d", "_n")
+    return pairs.groupBy("job", "pattern").agg(F.sum("_d").alias("total_duration"), F.sum("_n").alias("phases"))
 
 
 def job_pattern_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,18 +270,30 @@ def job_pattern_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_pair_time_of(phases: DataFrame) -> DataFrame:
-    """Per unordered pair of distinct patterns of a phase: phases and usable time."""
+    """Per unordered pair of distinct patterns of a phase: phases and usable time.
+
+    Rows are first pre-aggregated per distinct pattern set (partially, before
+    any shuffle); the pairs of a set are then made once per set rather than
+    once per phase.
+    """
     ids = F.array_sort(F.array_distinct("patterns"))
-    rows = patterned_phases(phases).select(ids.alias("_ids"), "duration")
+    per_set = (
+        patterned_phases(phases)
+        .select(ids.alias("_ids"), "duration")
+        .groupBy("_ids")
+        .agg(F.count(F.lit(1)).alias("_n"), _sum_finite().alias("_d"))
+    )
     pairs = F.flatten(
         F.transform(
             "_ids",
-            lambda a, i: F.transform(F.slice("_ids", i + 2, F.size("_ids")), lambda b: F.struct(a.alias("pattern_a"), b.alias("pattern_b"))),
+            lambda a, i: F.transform(
+                F.slice("_ids", i + 2, F.size("_ids")), lambda b: F.struct(a.alias("pattern_a"), b.alias("pattern_b"))
+            ),
         )
     )
-    exploded = rows.select(F.inline(pairs), "duration")
+    exploded = per_set.select(F.inline(pairs), "_n", "_d")
     return exploded.groupBy("pattern_a", "pattern_b").agg(
-        F.count(F.lit(1)).alias("phases"), _sum_finite().alias("total_duration")
+        F.sum("_n").alias("phases"), F.sum("_d").alias("total_duration")
     )
 
 
