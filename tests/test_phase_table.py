@@ -12,3 +12,10 @@ from phasewise.plans.phase_table_sql import PHASE_TABLE_SQL
 def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(phase_table, name)(spark, data_dir), data_dir, PHASE_TABLE_SQL[name])
+
+
+def test_salted_search_path_matches(spark, odd_dir, monkeypatch):
+    from phasewise.operators import search
+
+    monkeypatch.setattr(search, "BROADCAST_SEARCHES", 0)
+    assert_same(phase_table.batch_pattern_search(spark, odd_dir), odd_dir, PHASE_TABLE_SQL["batch_pattern_search"])
