@@ -306,3 +306,17 @@ def test_chunk_width_does_not_change_interval_results(spark, odd_dir, chunk):
     assert sorted(tuple(r) for r in P.trace_continuity_check_of(phases, chunk).collect()) == reference["gaps"]
     assert sorted(tuple(r) for r in P.busy_periods_of(phases, chunk).collect()) == reference["periods"]
     assert sorted(tuple(r) for r in P.pattern_transitions_of(phases, chunk).collect()) == reference["transitions"]
+
+
+def test_command_line_reports(spark, tmp_path):
+    from phasewise.__main__ import main
+
+    trace = tmp_path / "trace.csv"
+    # The trace again, with Windows line ends.
+    trace.write_text(TRACE.replace("\n", "\r\n") + "\r\n")
+    out = tmp_path / "reports"
+    assert main(["reports", "--text", str(trace), "--output", str(out)]) == 0
+    assert read_part(str(out / "total_idle_duration")) == ["Duree total des phases idle : 100.0"]
+    single = tmp_path / "one"
+    assert main(["reports", "--text", str(trace), "--output", str(single), "--only", "top_jobs"]) == 0
+    assert read_part(str(single))[0] == "(102,250.0)"
