@@ -129,16 +129,21 @@ def _coarse_counts(vals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _select_quantiles(vals: DataFrame, coarse: DataFrame, probs: Sequence[float], by: list[str]) -> DataFrame:
-    # Pass 1: the coarse bucket and in-bucket rank for every (group, p).
+    # Pass 1: the coarse bucket and in-bucket rank for every (group, p). The
+    # group size and the running count share one window partitioning; the
+    # probabilities fan out after it.
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    n = F.sum("_c").over(Window.partitionBy(*by))
-    ranked = (
-        coarse.withColumn("_n", n)
+    group = Window.partitionBy(*by)
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k = F.least(F.floor(F.col("_n") * F.col("_p")).cast("long"), F.col("_n") - 1)
+    before = F.col("_cum") - F.col("_c")
+    target1 = (
+        coarse.withColumn("_n", F.sum("_c").over(group))
+        .withColumn("_cum", F.sum("_c").over(running))
         .withColumn("_p", F.explode(probs_col))
-        .withColumn("_k", F.least(F.floor(F.col("_n") * F.col("_p")).cast("long"), F.col("_n") - 1))
-    )
-    target1 = _pick_rank(ranked, [*by, "_p"], "_b", "_c", "_k").select(
-        *by, "_p", "_b", "_lo", "_hi", F.col("_off").alias("_r1")
+        .withColumn("_k", k)
+        .where((before <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
+        .select(*by, "_p", "_b", "_lo", "_hi", (F.col("_k") - before).alias("_r1"))
     )
     # The target table has at most (groups x probabilities) rows; with no
     # grouping that is a handful of rows and it is broadcast.
