@@ -47,6 +47,9 @@ SELECT msg_id, trace_id, phase_start, phase_end FROM good
 WHERE npatterns >= 4 AND list_contains(patterns, '1') AND list_contains(patterns, '2')
   AND list_contains(patterns, '3') AND list_contains(patterns, '4')"""
 
+STREAMING_BAD_LINES_BY_REASON = f"""WITH {FEED_PHASES}
+SELECT trace_id, reason, count(*) AS messages FROM classified WHERE reason IS NOT NULL GROUP BY trace_id, reason"""
+
 # Reference SQL per view name.
 FEED_SQL = {
     "streaming_ingest_phase_feed": STREAMING_INGEST_PHASE_FEED,
@@ -55,4 +58,5 @@ FEED_SQL = {
     "streaming_late_arrivals": STREAMING_LATE_ARRIVALS,
     "streaming_hourly_active_time": STREAMING_HOURLY_ACTIVE_TIME,
     "streaming_pattern_time_slots": STREAMING_PATTERN_TIME_SLOTS,
+    "streaming_bad_lines_by_reason": STREAMING_BAD_LINES_BY_REASON,
 }
