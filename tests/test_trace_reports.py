@@ -38,3 +38,12 @@ def test_idempotent_load(spark, odd_dir, tmp_path):
     assert_same(loaded, odd_dir, IDEMPOTENT_PHASE_LOAD)
     bad = spark.read.parquet(quarantine)
     assert bad.count() == bad.select("file_name", "line_no").distinct().count()
+
+
+def test_written_reports_read_back_as_rendered(spark, sf_dir):
+    from collections import Counter
+
+    written = Counter(tuple(r) for r in trace_reports.run_trace_reports(spark, sf_dir).collect())
+    rendered = Counter(tuple(r) for r in trace_reports.report_text_lines(spark, sf_dir).collect())
+    assert written == rendered
+    assert {name for name, _ in written} == {r.name for r in trace_reports.REPORTS}
