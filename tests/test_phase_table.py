@@ -19,3 +19,13 @@ def test_salted_search_path_matches(spark, odd_dir, monkeypatch):
 
     monkeypatch.setattr(search, "BROADCAST_SEARCHES", 0)
     assert_same(phase_table.batch_pattern_search(spark, odd_dir), odd_dir, PHASE_TABLE_SQL["batch_pattern_search"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_jobs_by_trace", "job_time_share", "pattern_share_by_trace", "distinct_jobs_by_trace",
+     "idle_time_by_trace", "job_presence_span", "job_pattern_time", "pattern_pair_time"],
+)
+def test_keyed_aggregates_combine_before_the_shuffle(spark, sf_dir, name):
+    plan = getattr(phase_table, name)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan, name
