@@ -36,12 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, streaming checkpoints and report folders made by the
-    analyses go below it. When the setting is missing on a local master (tests,
-    a laptop) a fresh local folder is made and set; on a cluster a missing
-    setting is an error, since a machine-local folder is not shared.
+    analyses go below it. The setting itself is used, not the folder that Spark
+    makes below it for each application, so a later application finds what an
+    earlier one left. When it is missing on a local master (tests, a laptop) a
+    fresh local folder is made and set; on a cluster a missing setting is an
+    error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
         return d
     if not sc.master.startswith("local"):
