@@ -11,19 +11,24 @@ from phasewise.llm.components import components
 from phasewise.llm.scratch import stored
 
 
+def shared_buckets(rows: DataFrame) -> DataFrame:
+    """The rows (``bucket``, ``id``) whose bucket holds more than one id."""
+    least = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return rows.join(least.select("bucket"), "bucket")
+
+
 def bucket_groups(rows: DataFrame, comparison: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """The least member (``component``) of each ``id`` that is linked to another.
 
-    ``rows`` say which ``bucket`` holds which ``id``. ``comparison`` gets the ids
-    that share a bucket with another and returns a function from pairs (``a``,
-    ``b``) to those to link. First every member of a bucket is compared with its
-    least member, which joins a group of copies with as many pairs as it has
-    members. Then members of one bucket that are still in
-    different components are compared with each other, so the components are those
-    that comparing all pairs would give.
+    ``rows`` (``bucket``, ``id``) are those of shared buckets. ``comparison`` gets
+    their ids and returns a function from pairs (``a``, ``b``) to those to link.
+    First every member of a bucket is compared with its least member, which joins a
+    group of copies with as many pairs as it has members. Then members of one
+    bucket that are still in different components are compared with each other, so
+    the components are those that comparing all pairs would give.
     """
-    least = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = stored(rows.join(least.select("bucket", "first"), "bucket").distinct(), "shared-buckets")
+    rows = stored(rows.distinct(), "bucket-members")
+    shared = stored(rows.join(rows.groupBy("bucket").agg(F.min("id").alias("first")), "bucket"), "shared-buckets")
     similar = comparison(shared.select("id").distinct())
     pairs = shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(similar(pairs), "similar-pairs")
