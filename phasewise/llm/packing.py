@@ -121,7 +121,8 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:
     # A cover holds some lengths more than once. Scaled to their volume it leaves
     # pieces of every length, with which best fit closes the last gaps.
     scale = counts @ np.arange(len(counts)) / (len(counts) - 1) / max(1, sum(amount for amount, _ in solution))
-    for amount, held in sorted(solution, key=lambda x: -x[0]):
+    # Long pieces go first, while there are short ones to go with them.
+    for amount, held in sorted(solution, key=lambda x: -max(x[1])):
         times = min(int(amount * scale), *(int(left[n]) // k for n, k in held.items()))
         if times:
             plan.append((times, held))
