@@ -15,6 +15,11 @@ DEFAULT_ACCURACY = 10000
 DEFAULT_RSD = 0.01
 
 
+# Moves a whole position past its boundary, and no other: far below 1 / n for
+# groups small enough to be held exactly.
+RANK_NUDGE = 1e-6
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,
@@ -29,9 +34,11 @@ def approx_quantiles(
     """
     by = list(by)
     probs = [float(p) for p in probs]
+    # The sketch takes the value at ceil(n * p), one place low where n * p is whole.
+    asked = [min(1.0, p + RANK_NUDGE) for p in probs]
     x = F.col(value).cast("double")
     sk = df.where(finite(x)).groupBy(*by).agg(
-        F.percentile_approx(x, probs, accuracy).alias("_v"), F.count(F.lit(1)).alias("_n")
+        F.percentile_approx(x, asked, accuracy).alias("_v"), F.count(F.lit(1)).alias("_n")
     )
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_v").alias("value"))
     return sk.where(F.col("_n") > 0).select(*by, F.inline(pairs))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasewise.functions.columns import finite, is_none_list, micros
-from phasewise.operators.approx import approx_distinct, approx_quantiles
+from phasewise.operators.approx import RANK_NUDGE, approx_distinct, approx_quantiles
 from phasewise.operators.explode import explode_jobs, explode_patterns
 from phasewise.operators.filters import active_phases, any_pattern_phases, patterned_phases, usable_durations
 from phasewise.operators.intervals import DEFAULT_CHUNK_MICROS, continuity_gaps, merge_periods, with_chunks, with_previous
@@ -79,8 +79,8 @@ def approx_distinct_jobs_by_trace(spark: SparkSession, data_dir: str) -> DataFra
 def approx_active_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of non-idle duration from a quantile sketch; ``n`` is exact."""
     active = _usable(active_phases(phases_of(spark, data_dir)))
-    q = F.percentile_approx("duration", [0.25, 0.5, 0.75], 10000)
-    out = active.agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    asked = [p + RANK_NUDGE for p in (0.25, 0.5, 0.75)]
+    out = active.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("duration", asked, 10000).alias("_q"))
     return out.where(F.col("n") > 0).select(
         "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
