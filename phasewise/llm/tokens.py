@@ -25,9 +25,9 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 # Distinct chunks kept per Python worker (about 200 bytes each); the store is
 # emptied when it is full, so memory does not grow with the corpus.
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 700_000
 # Bytes of text encoded at a time.
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 16_000_000
 
 # The characters with the Unicode property White_Space, as the vocabulary's own
 # split pattern takes white space.
