@@ -5,6 +5,11 @@
     python -m phasewise reports --text 'traces/*.csv' --output out/ --patterns 1 2 3 4
     python -m phasewise reports --lines data/phase_lines.parquet --output out/
 
+``load``: add trace text files to a typed table, each line once however often its
+file is delivered, and count its phases and bad lines::
+
+    python -m phasewise load --text 'traces/*.csv' --table phases/ --trace 7
+
 ``feed``: process the feed files that have arrived in a folder (exactly once,
 resuming from the pipeline's checkpoint) and print the running top jobs::
 
@@ -33,6 +38,17 @@ def _reports(args: argparse.Namespace) -> int:
     return 0
 
 
+def _load(args: argparse.Namespace) -> int:
+    from phasewise.plans.ingest import load_phase_lines, loaded_bad_lines, loaded_phases
+    from phasewise.sources.lines import read_numbered_text
+
+    spark = build_session(args.master)
+    load_phase_lines(spark, read_numbered_text(spark, args.text, args.trace), args.table)
+    print(f"phases: {loaded_phases(spark, args.table).count()}")
+    loaded_bad_lines(spark, args.table).groupBy("reason").count().orderBy("reason").show()
+    return 0
+
+
 def _feed(args: argparse.Namespace) -> int:
     from phasewise.streaming.feed import FeedLayout, run_feed, top_jobs_view
 
@@ -56,6 +72,12 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--only", default=None, help="write just this report (its name) to --output")
     rep.set_defaults(run=_reports)
 
+    ld = sub.add_parser("load", help="add trace text files to a typed table")
+    ld.add_argument("--text", required=True, help="trace text files: a file, folder or glob")
+    ld.add_argument("--table", required=True, help="folder of the table; made by the first load")
+    ld.add_argument("--trace", type=int, default=None, help="trace id of these files")
+    ld.set_defaults(run=_load)
+
     fd = sub.add_parser("feed", help="process the arrived feed files once")
     fd.add_argument("--folder", required=True, help="folder the feed's Parquet files arrive in")
     fd.add_argument("--glob", default=None, help="only files matching this name pattern")

@@ -231,6 +231,45 @@ def duration_summary_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame
     return duration_summary_by_cluster_of(phases_of(spark, data_dir), read_table(spark, data_dir, "traces"))
 
 
+JOB_COUNT_BUCKETS = 5
+
+
+def job_concurrency_histogram_of(phases: DataFrame, traces: DataFrame) -> DataFrame:
+    """Per cluster, non-idle time by stored job count, in equal-width buckets.
+
+    Each phase weighs as much as it lasted. Time is summed per trace and job count
+    first, so everything after the first shuffle works on few rows.
+    """
+    timed = active_phases(_usable(phases)).where("duration > 0 and njobs is not null")
+    per_trace = timed.groupBy("trace_id", F.col("njobs").cast("double").alias("x")).agg(F.sum("duration").alias("t"))
+    counts = _by_cluster(per_trace, traces).groupBy("cluster", "x").agg(F.sum("t").alias("t"))
+    edges = counts.groupBy("cluster").agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("t").alias("total"))
+    n, width = F.lit(JOB_COUNT_BUCKETS), F.col("hi") - F.col("lo")
+    last = F.when(width > 0, n - 1).otherwise(0)
+    place = F.least(F.floor(F.try_divide(F.col("x") - F.col("lo"), width) * n), n - 1).cast("int")
+    same = F.col("cluster").eqNullSafe(F.col("_cluster"))
+    placed = counts.join(edges.withColumnRenamed("cluster", "_cluster"), same)
+    placed = placed.groupBy("cluster", F.coalesce(place, F.lit(0)).alias("bucket")).agg(F.sum("t").alias("t"))
+    placed = placed.withColumnsRenamed({"cluster": "_cluster", "bucket": "_bucket"})
+    buckets = edges.withColumn("bucket", F.explode(F.sequence(F.lit(0), last)))
+    found = buckets.join(placed, same & (F.col("bucket") == F.col("_bucket")), "left")
+    time = F.coalesce("t", F.lit(0.0))
+    upper = F.when(F.col("bucket") == last, F.col("hi")).otherwise(F.col("lo") + (F.col("bucket") + 1) * width / n)
+    return found.select(
+        "cluster",
+        "bucket",
+        (F.col("lo") + F.col("bucket") * width / n).alias("lower"),
+        upper.alias("upper"),
+        time.alias("total_duration"),
+        (time / F.col("total") * 100).alias("pct"),
+    )
+
+
+def job_concurrency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster, how its non-idle time spreads over the number of jobs at once."""
+    return job_concurrency_histogram_of(phases_of(spark, data_dir), read_table(spark, data_dir, "traces"))
+
+
 # Membership rows and co-occurrence -------------------------------------------
 
 

@@ -134,6 +134,18 @@ SELECT cluster, total_duration, idle_duration,
 DURATION_SUMMARY_BY_CLUSTER = f"""SELECT cluster, count(*) AS n, avg(duration) AS mean, min(duration) AS min, max(duration) AS max
 FROM ({_CLUSTERED}) WHERE {_FINITE} GROUP BY cluster"""
 
+JOB_CONCURRENCY_HISTOGRAM = f"""WITH r AS (
+  SELECT cluster, njobs::DOUBLE AS x, duration FROM ({_CLUSTERED})
+  WHERE {_FINITE} AND duration > 0 AND jobs <> ['-1'] AND njobs IS NOT NULL),
+e AS (SELECT cluster, min(x) AS lo, max(x) AS hi, sum(duration) AS total FROM r GROUP BY cluster),
+b AS (SELECT *, unnest(CASE WHEN lo < hi THEN [0, 1, 2, 3, 4] ELSE [0] END) AS bucket FROM e),
+p AS (SELECT r.cluster, CASE WHEN lo < hi THEN least(floor((x - lo) / (hi - lo) * 5), 4) ELSE 0 END AS bucket, sum(duration) AS t
+      FROM r JOIN e ON r.cluster IS NOT DISTINCT FROM e.cluster GROUP BY ALL)
+SELECT b.cluster, b.bucket::INT AS bucket, lo + b.bucket * (hi - lo) / 5 AS lower,
+       CASE WHEN lo = hi OR b.bucket = 4 THEN hi ELSE lo + (b.bucket + 1) * (hi - lo) / 5 END AS upper,
+       coalesce(t, 0.0) AS total_duration, coalesce(t, 0.0) / total * 100 AS pct
+FROM b LEFT JOIN p ON b.cluster IS NOT DISTINCT FROM p.cluster AND b.bucket = p.bucket"""
+
 JOB_PHASE_MEMBERSHIPS = f"""SELECT trace_id, phase_start, phase_end, duration, unnest({_JOBS}) AS job
 FROM phases WHERE jobs <> ['-1']"""
 
@@ -229,6 +241,7 @@ PHASE_TABLE_SQL = {
     "idle_share_by_trace": IDLE_SHARE_BY_TRACE,
     "idle_share_by_cluster": IDLE_SHARE_BY_CLUSTER,
     "duration_summary_by_cluster": DURATION_SUMMARY_BY_CLUSTER,
+    "job_concurrency_histogram": JOB_CONCURRENCY_HISTOGRAM,
     "job_phase_memberships": JOB_PHASE_MEMBERSHIPS,
     "pattern_phase_memberships": PATTERN_PHASE_MEMBERSHIPS,
     "job_pattern_time": JOB_PATTERN_TIME,

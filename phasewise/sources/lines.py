@@ -10,7 +10,7 @@ typed table and the quarantine come from the same rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phasewise.functions.columns import (
@@ -129,6 +129,27 @@ def read_trace_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_numbered_text(spark: SparkSession, path: str, trace_id: int | None = None) -> DataFrame:
+    """The lines of trace text files with their file and their number in it, from 1.
+
+    Spark reads a large file in blocks. Rows of a block have consecutive ids, so a
+    line's number follows from the block's first id and the lines of the blocks
+    before; the text itself is not shuffled.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block")) - F.col("_lines")
+    blocks = blocks.select("file_name", "_block", (before - F.col("_first") + 1).alias("_shift"))
+    return lines.join(blocks, ["file_name", "_block"]).select(
+        F.lit(trace_id).cast("bigint").alias("trace_id"), "file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
+    )
+
+
 def read_phases(spark: SparkSession, path: str) -> DataFrame:
     """Typed phases of the trace text files at ``path`` (a file, folder or glob)."""
     return parse_phase_lines(read_trace_text(spark, path))

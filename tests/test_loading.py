@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from phasewise.operators.approx import approx_quantiles
-from phasewise.plans.ingest import upsert_phase_lines
+from phasewise.plans.ingest import LOADED_SCHEMA, load_phase_lines, loaded_bad_lines, loaded_phases
 from phasewise.session import fresh_dir
+from phasewise.sources.lines import read_numbered_text
 from phasewise.streaming import feed
 
 GOOD, IDLE, BAD = "0;10;10;1;1;7;1", "10;15;5;-1;0;-1;0", "1;2"
@@ -19,14 +20,45 @@ MESSAGES = "msg_id long, trace_id long, arrived_at timestamp, line string"
 DAY = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("lines, good, bad", [([GOOD, IDLE], 2, 0), ([BAD], 0, 1)])
+def stored_rows(spark, table):
+    return spark.read.schema(LOADED_SCHEMA).parquet(table).count()
+
+
+@pytest.mark.parametrize("lines, good, bad", [([GOOD, IDLE], 2, 0), ([BAD], 0, 1), ([], 0, 0)])
 def test_loading_twice_adds_nothing(spark, lines, good, bad):
     rows = spark.createDataFrame([(1, "f", i, line) for i, line in enumerate(lines)], LINES)
-    table, quarantine = fresh_dir(spark, "load"), fresh_dir(spark, "load")
+    table = fresh_dir(spark, "load")
     for _ in range(2):
-        upsert_phase_lines(spark, rows, table, quarantine)
-    for path, count in ((table, good), (quarantine, bad)):
-        assert spark.read.schema("file_name string, line_no long").parquet(path).count() == count
+        load_phase_lines(spark, rows, table)
+        assert (loaded_phases(spark, table).count(), loaded_bad_lines(spark, table).count()) == (good, bad)
+        assert stored_rows(spark, table) == len(lines)
+
+
+def test_changed_line_takes_the_place_of_the_earlier(spark):
+    table = fresh_dir(spark, "load")
+    for line in (GOOD, BAD, GOOD, IDLE):
+        load_phase_lines(spark, spark.createDataFrame([(1, "f", 1, line), (1, None, 1, GOOD)], LINES), table)
+    assert sorted(r.duration for r in loaded_phases(spark, table).collect()) == [5.0, 10.0]
+    assert loaded_bad_lines(spark, table).isEmpty()
+
+
+def test_text_files_load_with_line_numbers(spark, tmp_path):
+    folder, table = tmp_path / "text", str(tmp_path / "table")
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(["start;end", GOOD, BAD, "", *[IDLE] * 200]))
+    (folder / "b.csv").write_text(GOOD + "\r\n" + BAD + "\r\n")
+    # Blocks so small that a file is read in many.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        for _ in range(2):
+            load_phase_lines(spark, read_numbered_text(spark, str(folder), 7), table)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {(r.trace_id, r.file_name[-5:], r.line_no, r.duration) for r in loaded_phases(spark, table).collect()}
+    assert found == {(7, "a.csv", 2, 10.0), (7, "b.csv", 1, 10.0)} | {(7, "a.csv", n, 5.0) for n in range(5, 205)}
+    bad = sorted((r.file_name[-5:], r.line_no, r.reason) for r in loaded_bad_lines(spark, table).collect())
+    assert bad == [("a.csv", 3, "short"), ("a.csv", 4, "blank"), ("b.csv", 2, "short")]
+    assert stored_rows(spark, table) == 206
 
 
 def run_batches(spark, *batches):

@@ -14,6 +14,11 @@ def test_matches_reference_sql(spark, request, folder, name):
     assert_same(getattr(phase_table, name)(spark, data_dir), data_dir, PHASE_TABLE_SQL[name])
 
 
+def test_written_distinct_phases_read_back(spark, odd_dir, tmp_path):
+    phase_table.write_distinct_phases(spark, odd_dir, str(tmp_path / "phases"))
+    assert_same(spark.read.parquet(str(tmp_path / "phases")), odd_dir, PHASE_TABLE_SQL["distinct_phases"])
+
+
 def test_salted_search_path_matches(spark, odd_dir, monkeypatch):
     from phasewise.operators import search
 

@@ -29,14 +29,12 @@ def test_idempotent_load(spark, odd_dir, tmp_path):
     from phasewise.sources.tables import read_table
 
     lines = read_table(spark, odd_dir, "phase_lines")
-    table, quarantine = str(tmp_path / "phases"), str(tmp_path / "quarantine")
+    table = str(tmp_path / "phases")
     # First a partial delivery, then everything, then everything again.
-    ingest.upsert_phase_lines(spark, lines.where("line_no % 3 = 0"), table, quarantine)
-    ingest.upsert_phase_lines(spark, lines, table, quarantine)
-    ingest.upsert_phase_lines(spark, lines, table, quarantine)
-    loaded = spark.read.parquet(table).drop("_bucket")
-    assert_same(loaded, odd_dir, IDEMPOTENT_PHASE_LOAD)
-    bad = spark.read.parquet(quarantine)
+    for delivery in (lines.where("line_no % 3 = 0"), lines, lines):
+        ingest.load_phase_lines(spark, delivery, table)
+    assert_same(ingest.loaded_phases(spark, table), odd_dir, IDEMPOTENT_PHASE_LOAD)
+    bad = ingest.loaded_bad_lines(spark, table)
     assert bad.count() == bad.select("file_name", "line_no").distinct().count()
 
 
