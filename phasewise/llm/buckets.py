@@ -1,4 +1,4 @@
-"""Link similar items that share a bucket, without comparing all pairs of a large group."""
+"""Link similar items that share a bucket, without comparing all pairs of a group of copies."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ def bucket_groups(rows: DataFrame, comparison: Callable[[DataFrame], Callable[[D
     First every member of a bucket is compared with its least member, which joins a
     group of copies with as many pairs as it has members. Then members of one
     bucket that are still in different components are compared with each other, so
-    the components are those that comparing all pairs would give.
+    the components are those that comparing all pairs would give. A bucket of many
+    unlike members therefore still costs the square of their number.
     """
     rows = stored(rows.distinct(), "bucket-members")
     shared = stored(rows.join(rows.groupBy("bucket").agg(F.min("id").alias("first")), "bucket"), "shared-buckets")
