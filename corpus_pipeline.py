@@ -9,6 +9,7 @@ stage can be repeated from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phasewise.llm.language import UNKNOWN, held_out, identify, learned_profiles
 from phasewise.llm.line_duplicates import without_repeated_lines
@@ -21,9 +22,14 @@ from phasewise.sources.tables import read_spread, spread
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
+    """Drop documents without a letter, whose language cannot be told.
+
+    Where no labelled text tells the languages apart, every text with a letter stays.
+    """
     docs = spread(docs)
     profiles = learned_profiles(held_out(docs).where("not held_out"))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, profiles).where(f"lang_pred != '{UNKNOWN}'").select(*docs.columns)
 
 

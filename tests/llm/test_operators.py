@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_unknown_languages
 from phasewise.llm.components import components
 from phasewise.llm.language import held_out, identify, learned_profiles
 from phasewise.llm.line_duplicates import repeated_lines, without_repeated_lines
@@ -201,6 +202,12 @@ def test_language_from_text_alone(spark, docs):
     assert identify(held_out(docs), profiles).count() == docs.count()
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(i, text, None) for i, text in enumerate(["the dog", "12 !", None, "", "猫"])]
+    kept = drop_unknown_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 4}
+
+
 def test_held_out_accuracy(spark, sf_dir):
     docs = held_out(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")))
     found = identify(docs.where("held_out and lang is not null"), learned_profiles(docs.where("not held_out")))
