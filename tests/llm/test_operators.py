@@ -143,6 +143,13 @@ def test_lines_keep_one_of_each_group(spark, docs):
     assert without_repeated_lines(docs).columns == docs.columns
 
 
+def test_documents_keep_their_own_short_lines(spark):
+    line = sentence(11, 12)
+    rows = [(1, line), (2, f"milk\n{line}\neggs"), (3, f"{line}\n \t\n")]
+    left = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: line, 2: "milk\neggs"}
+
+
 def test_near_copies_join_the_first(spark, docs):
     text = sentence(8, 200).split()
     rows = [(i, " ".join(text[:k] + ["edited"] + text[k + 1 :])) for i, k in enumerate(range(10, 190, 20), 10)]
