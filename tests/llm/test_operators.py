@@ -143,6 +143,21 @@ def test_lines_keep_one_of_each_group(spark, docs):
     assert without_repeated_lines(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize(("similarity", "least"), [(0.8, 0.9), (0.9, 0.98), (0.95, 0.99)])
+def test_most_similar_lines_are_found(spark, similarity, least):
+    # Each line has one copy with that share of its words left; no others are alike.
+    rows, sizes = [], [n for n in (5, 10, 20, 26, 40, 60, 100) if round(n * (1 - similarity), 6) >= 1]
+    for i in range(400):
+        n = sizes[i % len(sizes)]
+        words, draw = sentence(1000 + i, n).split(), random.Random(i)
+        other = list(words)
+        for k in draw.sample(range(n), int(n * (1 - similarity) + 1e-9)):
+            other[k] = f"changed{i}x{k}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+    found = {r.doc_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()}
+    assert all(i % 2 for i in found) and len(found) >= least * 400
+
+
 def test_documents_keep_their_own_short_lines(spark):
     line = sentence(11, 12)
     rows = [(1, line), (2, f"milk\n{line}\neggs"), (3, f"{line}\n \t\n")]
