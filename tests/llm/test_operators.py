@@ -249,6 +249,18 @@ def test_quotes_rebuild_a_conversation(spark):
     assert found == {1: (1, 0, "Where is the\nkey?"), 2: (1, 1, "On the shelf."), 3: (1, 2, "Thanks!"), 4: (4, 0, "New topic"), 5: (5, 0, "")}
 
 
+def test_quotes_of_parts_find_their_message(spark):
+    # Made-up messages that quote a sentence, paragraphs with answers between, and two messages.
+    rows = [
+        (1, "The oven is hot. Who brings the bread?\n\nThe soup needs salt.\n\nCall me at six."),
+        (2, "> Who brings the bread?\nI do."),
+        (3, "> The soup needs salt.\nAdded.\n> Call me at six.\nI will."),
+        (4, "> I do.\n\n> Added.\n>\n> I will.\nThanks, both."),
+    ]
+    table = spark.createDataFrame([(i, "user", text) for i, text in rows], "id long, role string, text string")
+    assert {r.id: r.parent for r in linked_conversations(table).collect()} == {1: None, 2: 1, 3: 1, 4: 3}
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     table = spark.createDataFrame([(i, "x" * (i % 90)) for i in range(4000)], "doc_id long, text string")
     shards = {}
