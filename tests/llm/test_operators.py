@@ -261,6 +261,15 @@ def test_quotes_of_parts_find_their_message(spark):
     assert {r.id: r.parent for r in linked_conversations(table).collect()} == {1: None, 2: 1, 3: 1, 4: 3}
 
 
+def test_conversations_with_one_opening_stay_apart(spark):
+    # Made-up conversations that all begin with the same words; the last answer comes late.
+    rows = [(2 * i + k, "user", text) for i in range(300) for k, text in enumerate(["Good morning!", f"Hello, number {i}.\n> Good morning!"])]
+    rows += [(10_000 + i, "user", f"Note {i}") for i in range(300)] + [(20_000, "user", "And to you.\n> Good morning!")]
+    table = spark.createDataFrame(rows, "id long, role string, text string").repartition(8)
+    found = {r.id: r.parent for r in linked_conversations(table).where("parent is not null").collect()}
+    assert found == {**{2 * i + 1: 2 * i for i in range(300)}, 20_000: 598}
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     table = spark.createDataFrame([(i, "x" * (i % 90)) for i in range(4000)], "doc_id long, text string")
     shards = {}
