@@ -158,6 +158,13 @@ def test_most_similar_lines_are_found(spark, similarity, least):
     assert all(i % 2 for i in found) and len(found) >= least * 400
 
 
+def test_very_long_lines_are_compared(spark):
+    words = sentence(12, 17_000).split()
+    rows = [(1, " ".join(words)), (2, " ".join(["edited", *words[1:9000], "edited", *words[9000:]])), (3, sentence(13, 17_000))]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.kept) for r in found} == {(1, True), (2, False)}
+
+
 def test_documents_keep_their_own_short_lines(spark):
     line = sentence(11, 12)
     rows = [(1, line), (2, f"milk\n{line}\neggs"), (3, f"{line}\n \t\n")]
