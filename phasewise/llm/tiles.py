@@ -18,6 +18,13 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
+def equally_long(rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``vector`` has the most frequent length; of lengths as frequent, the greatest."""
+    lengths = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count()
+    most = lengths.orderBy(F.desc("count"), F.desc("n")).first()
+    return rows.where(F.size("vector") == (most["n"] if most else 0))
+
+
 def tiled(rows: DataFrame, keys: Sequence[str], order: str, rows_per_tile: int = TILE_ROWS) -> DataFrame:
     """Gather ``rows`` into tiles (``keys``, ``tile``, ``tiles``, ``items``) of one value of ``keys`` each.
 
