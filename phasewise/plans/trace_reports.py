@@ -24,7 +24,7 @@ from phasewise.plans import analyses as A
 from phasewise.session import fresh_dir
 from phasewise.sinks import reports as R
 from phasewise.sources.lines import parse_phase_lines
-from phasewise.sources.tables import read_spread
+from phasewise.sources.tables import read_spread, stored
 
 
 def parsed_phases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +187,8 @@ def render_all(phases: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFr
 
 
 def report_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eighteen reports of the trace lines rendered as text lines."""
-    return render_all(parsed_phases(spark, data_dir))
+    """All eighteen reports of the trace lines rendered as text lines; the lines are parsed once."""
+    return render_all(stored(parsed_phases(spark, data_dir), "parsed-phases"))
 
 
 def run_analysis(
@@ -200,13 +200,14 @@ def run_analysis(
 ) -> str:
     """Run one named report over ``lines`` and write it to ``output``.
 
+    The lines are parsed once into a table that the passes of the report read.
     ``output`` must not exist. Returns ``output``.
     """
     by_name = {r.name: r for r in REPORTS}
     if name not in by_name:
         raise ValueError(f"unknown report {name!r}; known: {', '.join(by_name)}")
     report = by_name[name]
-    phases = parse_phase_lines(lines)
+    phases = stored(parse_phase_lines(lines), "parsed-phases")
     result = A.pattern_time_slots(phases, wanted) if name == "pattern_time_slots" else report.analysis(phases)
     R.write_report(report.render(result), output, single_file=report.single_file)
     return output

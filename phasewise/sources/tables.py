@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasewise.session import path_exists
+from phasewise.session import fresh_dir, path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,3 +44,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once below ``spark.checkpoint.dir`` and read back, for plans that read it several times."""
+    path = fresh_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -83,6 +83,21 @@ def test_copies_count_once_however_late(spark):
     assert [r[0] for r in arrived] == [int(early.timestamp())]
 
 
+@pytest.mark.parametrize("huge", ["1e999", "-1e999"])
+def test_a_corrected_infinite_duration_leaves_the_sums(spark, huge):
+    idle, busy = "0;8;{};-1;0;-1;0", "0;8;{};1;1;7;1"
+    sums = lambda layout: [
+        *[r.idle_duration for r in feed.idle_view(spark, layout).collect()],
+        *[r.total_duration for r in feed.top_jobs_view(spark, layout).collect()],
+        *[r.active_duration for r in feed.hourly_view(spark, layout).collect()],
+    ]
+    arrived = lambda minute: dt.datetime(1970, 1, 1, 1, minute, tzinfo=dt.timezone.utc)
+    # The second copies arrived earlier, so they correct the first.
+    batches = [[(1, 1, arrived(m), idle.format(d)), (2, 1, arrived(m), busy.format(d))] for m, d in ((30, huge), (10, 8))]
+    assert sums(run_batches(spark, batches[0])) == [float(huge)] * 3
+    assert sums(run_batches(spark, *batches)) == [8.0] * 3
+
+
 def test_sketch_is_exact_for_small_groups(spark):
     probabilities = (0.25, 0.5, 0.75, 0.95, 0.99)
     rows = spark.range(1, 100).select(F.col("id").alias("n"), F.explode(F.sequence(F.lit(0), F.col("id") - 1)).alias("v"))
