@@ -9,6 +9,7 @@
 file is delivered, and count its phases and bad lines::
 
     python -m phasewise load --text 'traces/*.csv' --table phases/ --trace 7
+    python -m phasewise load --text traces/ --table phases/ --files files.csv
 
 ``feed``: process the feed files that have arrived in a folder (exactly once,
 resuming from the pipeline's checkpoint) and print the running top jobs::
@@ -39,13 +40,18 @@ def _reports(args: argparse.Namespace) -> int:
 
 
 def _load(args: argparse.Namespace) -> int:
-    from phasewise.plans.ingest import load_phase_lines, loaded_bad_lines, loaded_phases
+    from phasewise.plans.ingest import LINE_KEY, TRACE_LINE_KEY, load_phase_lines, load_trace_text, loaded_bad_lines, loaded_phases
     from phasewise.sources.lines import read_numbered_text
 
     spark = build_session(args.master)
-    load_phase_lines(spark, read_numbered_text(spark, args.text, args.trace), args.table)
-    print(f"phases: {loaded_phases(spark, args.table).count()}")
-    loaded_bad_lines(spark, args.table).groupBy("reason").count().orderBy("reason").show()
+    key = TRACE_LINE_KEY if args.files else LINE_KEY
+    if args.files:
+        files = spark.read.schema("path string, trace_id bigint, file_name string").csv(args.files, header=True)
+        load_trace_text(spark, args.text, files, args.table)
+    else:
+        load_phase_lines(spark, read_numbered_text(spark, args.text, args.trace), args.table)
+    print(f"phases: {loaded_phases(spark, args.table, key).count()}")
+    loaded_bad_lines(spark, args.table, key).groupBy("reason").count().orderBy("reason").show()
     return 0
 
 
@@ -75,7 +81,9 @@ def main(argv: list[str] | None = None) -> int:
     ld = sub.add_parser("load", help="add trace text files to a typed table")
     ld.add_argument("--text", required=True, help="trace text files: a file, folder or glob")
     ld.add_argument("--table", required=True, help="folder of the table; made by the first load")
-    ld.add_argument("--trace", type=int, default=None, help="trace id of these files")
+    owner = ld.add_mutually_exclusive_group()
+    owner.add_argument("--trace", type=int, default=None, help="trace id of these files")
+    owner.add_argument("--files", default=None, help="CSV file with a header: path, trace_id and file_name of each text file")
     ld.set_defaults(run=_load)
 
     fd = sub.add_parser("feed", help="process the arrived feed files once")

@@ -129,14 +129,32 @@ def read_trace_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _plain_path(path: str) -> Column:
+    """Column ``path`` as people write it: no escapes, and no scheme for local files."""
+    decoded = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:/+", "/")
+
+
+def named_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Give the lines of :func:`read_numbered_text` the trace and name of their file.
+
+    ``files`` (``path``, ``trace_id``, ``file_name``) has one row per text file. Lines
+    of a file that it does not list keep the path as name and have no trace.
+    """
+    known = files.select(F.regexp_replace("path", "^file:/+", "/").alias("_path"), F.col("trace_id").alias("_trace"), F.col("file_name").alias("_name"))
+    both = lines.withColumn("_plain", _plain_path("file_name")).join(known, F.col("_plain") == F.col("_path"), "left")
+    name = F.coalesce("_name", "file_name")
+    return both.select(F.coalesce("_trace", "trace_id").alias("trace_id"), name.alias("file_name"), "line_no", "line")
+
+
 def read_numbered_text(spark: SparkSession, path: str, trace_id: int | None = None) -> DataFrame:
     """The lines of trace text files with their file and their number in it, from 1.
 
-    Spark reads a large file in blocks. Rows of a block have consecutive ids, so a
+    A folder is read with all folders below it. Spark reads a large file in blocks. Rows of a block have consecutive ids, so a
     line's number follows from the block's first id and the lines of the blocks
     before; the text itself is not shuffled.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phasewise.operators.approx import approx_quantiles
-from phasewise.plans.ingest import LOADED_SCHEMA, load_phase_lines, loaded_bad_lines, loaded_phases
+from phasewise.plans.ingest import LOADED_SCHEMA, TRACE_LINE_KEY, load_phase_lines, load_trace_text, loaded_bad_lines, loaded_phases
 from phasewise.session import fresh_dir
 from phasewise.sources.lines import read_numbered_text
 from phasewise.streaming import feed
@@ -61,6 +61,21 @@ def test_text_files_load_with_line_numbers(spark, tmp_path):
     assert stored_rows(spark, table) == 206
 
 
+def test_files_of_many_traces_load_with_one_call(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for name in ("one/a b.csv", "two/a b.csv", "two/c+d%.csv"):
+        (tmp_path / "text" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "text" / name).write_text(f"start;end\r{GOOD}\r\n{BAD}\n")
+    rows = [(f"{tmp_path}/text/one/a b.csv", 1, "a"), (f"file://{tmp_path}/text/two/a b.csv", 2, "a")]
+    files = spark.createDataFrame(rows, "path string, trace_id long, file_name string")
+    for _ in range(2):
+        load_trace_text(spark, str(tmp_path / "text"), files, table)
+        found = [(r.trace_id, r.file_name[-10:], r.line_no) for r in loaded_phases(spark, table, TRACE_LINE_KEY).collect()]
+        assert sorted(found, key=str) == [(1, "a", 2), (2, "a", 2), (None, "c+d%25.csv", 2)]
+        assert loaded_bad_lines(spark, table, TRACE_LINE_KEY).where("line_no = 3 and reason = 'short'").count() == 3
+        assert stored_rows(spark, table) == 9
+
+
 def run_batches(spark, *batches):
     layout = feed.FeedLayout(fresh_dir(spark, "feed"))
     for n, batch in enumerate(batches):
