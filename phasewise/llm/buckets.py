@@ -1,4 +1,4 @@
-"""Link similar items that share a bucket, without comparing all pairs of a group of copies."""
+"""Link similar items that share a bucket, without comparing all pairs of a bucket."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from phasewise.llm.components import components
 from phasewise.llm.scratch import stored
 
+Comparison = Callable[[DataFrame], DataFrame]
+
 
 def shared_buckets(rows: DataFrame) -> DataFrame:
     """The rows (``bucket``, ``id``) whose bucket holds more than one id."""
@@ -17,32 +19,44 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return rows.join(least.select("bucket"), "bucket")
 
 
-def bucket_groups(rows: DataFrame, comparison: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (``bucket``, ``id``, ``component``) whose bucket holds several components, with its ``largest``."""
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    return placed.join(largest.where("parts > 1").drop("parts"), "bucket")
+
+
+def bucket_groups(rows: DataFrame, comparison: Callable[[DataFrame], tuple[Comparison, Comparison]], least: float) -> DataFrame:
     """The least member (``component``) of each ``id`` that is linked to another.
 
-    ``rows`` (``bucket``, ``id``) are those of shared buckets. ``comparison`` gets
-    their ids and returns a function from pairs (``a``, ``b``) to those to link.
+    ``rows`` (``bucket``, ``id``) are those of shared buckets. ``comparison`` gets their
+    ids and returns two functions: from pairs (``a``, ``b``) to those to link, and from
+    ids to finer buckets (``bucket``, ``id``, ``size``), of which two similar items
+    always share one. Items whose sizes differ by more than ``least`` are not similar.
+
     First every member of a bucket is compared with its least member, which joins a
-    group of copies with as many pairs as it has members. Then members of one
-    bucket that are still in different components are compared with each other, so
-    the components are those that comparing all pairs would give. A bucket of many
-    unlike members therefore still costs the square of their number.
+    group of copies with as many pairs as it has members. Members of buckets that still
+    hold several components then meet in the finer buckets instead, where those of
+    different components are compared with each other.
     """
     rows = stored(rows.distinct(), "bucket-members")
-    shared = stored(rows.join(rows.groupBy("bucket").agg(F.min("id").alias("first")), "bucket"), "shared-buckets")
-    similar = comparison(shared.select("id").distinct())
-    pairs = shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    similar, finer = comparison(rows.select("id").distinct())
+    first = rows.groupBy("bucket").agg(F.min("id").alias("first"))
+    pairs = rows.join(first, "bucket").where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = stored(pairs, "first-pairs")
     links = stored(similar(pairs), "similar-pairs")
     joined = components(links)
 
+    def placed(members: DataFrame) -> DataFrame:
+        return members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    open_ids = stored(_mixed(placed(rows)).select("id").distinct(), "open-members")
+    finer_rows = stored(placed(finer(open_ids)), "finer-buckets")
     # A pair of different components has a member outside the bucket's largest one.
-    placed = shared.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    placed = stored(placed, "placed-members")
-    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    split = placed.join(largest.where("parts > 1"), "bucket")
-    others = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    apart = others.join(split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b")), "bucket")
+    split = stored(_mixed(finer_rows), "mixed-buckets")
+    others = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"))
+    apart = others.join(split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b")), "bucket")
+    apart = apart.where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-9)
     apart = apart.where("of_a != of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(similar(apart.join(pairs, ["a", "b"], "left_anti")), "similar-pairs")
     return components(links.unionByName(more)) if not more.isEmpty() else joined

@@ -38,7 +38,8 @@ PLACES = 300
 LEARN_FROM = 5_000
 # Every fifth document by hash is held out from learning.
 FOLDS = 5
-SLICE_BYTES = 4_000_000
+# Counting takes about a hundred times the bytes of a slice.
+SLICE_BYTES = 1_000_000
 
 # A sorted number holds a document's place in its slice, the count of an n-gram
 # and the n-gram's hash. Counts above the greatest that fits rank alike.

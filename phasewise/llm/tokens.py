@@ -23,9 +23,12 @@ import pyarrow.compute as pc
 VOCABULARY = "byte_bpe_50k.json"
 # The id that ends each document.
 END_ID = 0
-# Distinct chunks kept per Python worker (about 200 bytes each); the store is
-# emptied when it is full, so memory does not grow with the corpus.
-KEPT_CHUNKS = 700_000
+# Bytes of pieces kept per Python worker; the store is emptied when it is full, so
+# memory does not grow with the corpus. Longer pieces, such as whole texts, are not kept.
+KEPT_BYTES = 150_000_000
+KEPT_LENGTH = 64
+# What a kept piece takes besides its characters and ids.
+ENTRY_BYTES = 170
 # Bytes of text encoded at a time.
 SLICE_BYTES = 16_000_000
 
@@ -60,22 +63,27 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        # The strings of special tokens are ordinary text inside a document.
-        self.tokenizer.encode_special_tokens = True
+        # White space around a special token's string is split in its own way.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.kept = 0
 
     def pieces(self, texts: list[str]) -> list[bytes]:
         """Of each text, the ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KEPT_CHUNKS:
-            self.known.clear()
+        if self.kept > KEPT_BYTES:
+            self.known, self.kept = {}, 0
         known = self.known
         unknown = [t for t in texts if t not in known]
-        cut = [CHUNKS.findall(t) for t in unknown]
+        cut = [[t] if any(s in t for s in self.special) else CHUNKS.findall(t) for t in unknown]
         new = [c for c in dict.fromkeys(chain.from_iterable(cut)) if c not in known]
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((c, array("I", e.ids).tobytes()) for c, e in zip(new, encoded))
-        known.update((t, b"".join([known[c] for c in chunks])) for t, chunks in zip(unknown, cut) if len(chunks) != 1)
-        return [known[t] for t in texts]
+        fresh = {c: array("I", e.ids).tobytes() for c, e in zip(new, encoded)}
+        fresh.update([(t, b"".join([fresh[c] if c in fresh else known[c] for c in chunks])) for t, chunks in zip(unknown, cut) if len(chunks) != 1])
+        found = [fresh[t] if t in fresh else known[t] for t in texts]
+        short = {t: ids for t, ids in fresh.items() if len(t) <= KEPT_LENGTH}
+        known.update(short)
+        self.kept += ENTRY_BYTES * len(short) + sum(map(len, short)) + sum(map(len, short.values()))
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by :data:`END_ID`, and where each text ends.

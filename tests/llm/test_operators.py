@@ -4,10 +4,12 @@ import json
 import os
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_unknown_languages
 from phasewise.llm.components import components
@@ -53,8 +55,13 @@ def vocabulary():
     return read_vocabulary(vocabulary_path())
 
 
+@cache
+def fresh_tokenizer(vocabulary):
+    return Tokenizer.from_buffer(vocabulary)
+
+
 def plain_ids(vocabulary, text):
-    return [*encoder(vocabulary).tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*fresh_tokenizer(vocabulary).encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_encoder_equals_whole_text_encoding(vocabulary):
@@ -172,6 +179,17 @@ def test_documents_keep_their_own_short_lines(spark):
     assert left == {1: line, 2: "milk\neggs"}
 
 
+def test_short_repeats_are_found_and_stay_by_default(spark):
+    rows = [(i, f"Share this page now\n{sentence(20 + i, 9)}") for i in range(3)] + [(2, sentence(30, 9)), (2, f"share this PAGE now!\n\n{sentence(31, 9)}")]
+    # Columns named like those the operator makes.
+    table = spark.createDataFrame([(*r, "x", 1, "y") for r in rows], "doc_id long, text string, removed string, _id long, left string")
+    found = sorted((r.doc_id, r.line, r.kept) for r in repeated_lines(table).collect())
+    assert found == [(0, 0, True), (1, 0, False), (2, 0, False), (2, 0, False)]
+    assert sorted(map(tuple, without_repeated_lines(table).collect())) == sorted(map(tuple, table.collect()))
+    shorter = without_repeated_lines(table, least_words=1)
+    assert shorter.columns == table.columns and shorter.where("text like '%age now%'").count() == 1 and shorter.count() == 5
+
+
 def test_near_copies_join_the_first(spark, docs):
     text = sentence(8, 200).split()
     rows = [(i, " ".join(text[:k] + ["edited"] + text[k + 1 :])) for i, k in enumerate(range(10, 190, 20), 10)]
