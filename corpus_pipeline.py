@@ -20,17 +20,24 @@ from phasewise.llm.scratch import stored
 from phasewise.llm.tokens import read_vocabulary, vocabulary_path
 from phasewise.sources.tables import read_spread, spread
 
+# Most texts of a known language score above 0.5, and short or noisy ones above 0.35.
+LEAST_SCORE = 0.3
+
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, whose language cannot be told.
+    """Keep documents whose text resembles one of the languages of the labelled documents.
 
+    Texts without a letter go, as do those whose score is below :data:`LEAST_SCORE`.
     Where no labelled text tells the languages apart, every text with a letter stays.
     """
     docs = spread(docs)
     profiles = learned_profiles(held_out(docs).where("not held_out"))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, profiles).where(f"lang_pred != '{UNKNOWN}'").select(*docs.columns)
+    # Numbered names cannot clash with the columns that are added.
+    numbered = docs.toDF(*["text" if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)])
+    kept = identify(numbered, profiles).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return kept.select(*numbered.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
