@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasewise.llm.components import components
@@ -13,10 +13,25 @@ from phasewise.llm.scratch import stored
 Comparison = Callable[[DataFrame], DataFrame]
 
 
-def shared_buckets(rows: DataFrame) -> DataFrame:
-    """The rows (``bucket``, ``id``) whose bucket holds more than one id."""
-    least = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return rows.join(least.select("bucket"), "bucket")
+# Similar items have at least so many of their rarest parts in common, and this share of
+# the smaller one's size more; very small ones, all that they share.
+COMMON_PARTS = 4
+COMMON_SHARE = 0.05
+
+
+def shared_buckets(keyed: DataFrame) -> DataFrame:
+    """The buckets that hold more than one item: (``bucket``, ``id``).
+
+    ``keyed`` (``id``, ``buckets``) lists each item's; ``id`` has a hash ``h``, which
+    stands for it while the buckets are counted.
+    """
+    rows = keyed.select(F.explode(F.array_distinct("buckets")).alias("bucket"), F.col("id.h").alias("h"))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    return rows.join(shared, "bucket").join(keyed.select("id", F.col("id.h").alias("h")), "h").select("bucket", "id")
+
+
+def _near_in_size(a: str, b: str, least: float) -> Column:
+    return F.least(f"{a}.n", f"{b}.n") >= F.greatest(f"{a}.n", f"{b}.n") * least - 1e-9
 
 
 def _mixed(placed: DataFrame) -> DataFrame:
@@ -31,19 +46,20 @@ def bucket_groups(rows: DataFrame, comparison: Callable[[DataFrame], tuple[Compa
 
     ``rows`` (``bucket``, ``id``) are those of shared buckets. ``comparison`` gets their
     ids and returns two functions: from pairs (``a``, ``b``) to those to link, and from
-    ids to finer buckets (``bucket``, ``id``, ``size``), of which two similar items
-    always share one. Items whose sizes differ by more than ``least`` are not similar.
+    ids to their rarest parts (``bucket``, ``id``), of which two similar items share
+    :data:`COMMON_PARTS` and more. An ``id`` has its size as field ``n``; the smaller of two
+    similar items has at least the share ``least`` of the greater one's.
 
     First every member of a bucket is compared with its least member, which joins a
     group of copies with as many pairs as it has members. Members of buckets that still
-    hold several components then meet in the finer buckets instead, where those of
-    different components are compared with each other.
+    hold several components then meet by their rarest parts instead, and those of
+    different components that have enough of them in common are compared.
     """
     rows = stored(rows.distinct(), "bucket-members")
     similar, finer = comparison(rows.select("id").distinct())
     first = rows.groupBy("bucket").agg(F.min("id").alias("first"))
     pairs = rows.join(first, "bucket").where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = stored(pairs, "first-pairs")
+    pairs = stored(pairs.where(_near_in_size("a", "b", least)), "first-pairs")
     links = stored(similar(pairs), "similar-pairs")
     joined = components(links)
 
@@ -54,9 +70,12 @@ def bucket_groups(rows: DataFrame, comparison: Callable[[DataFrame], tuple[Compa
     finer_rows = stored(placed(finer(open_ids)), "finer-buckets")
     # A pair of different components has a member outside the bucket's largest one.
     split = stored(_mixed(finer_rows), "mixed-buckets")
-    others = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"))
-    apart = others.join(split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b")), "bucket")
-    apart = apart.where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-9)
-    apart = apart.where("of_a != of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    others = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
+    apart = others.join(split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"), "largest"), "bucket")
+    # Two members outside the largest component meet once, not once from either side.
+    apart = apart.where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
+    apart = apart.where(_near_in_size("a", "b", least)).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("common"))
+    enough = F.least(F.floor(COMMON_PARTS + F.least("a.n", "b.n") * COMMON_SHARE), F.greatest(F.ceil(F.greatest("a.n", "b.n") * least - 1e-9), F.lit(1)))
+    apart = apart.where(F.col("common") >= enough).select("a", "b")
     more = stored(similar(apart.join(pairs, ["a", "b"], "left_anti")), "similar-pairs")
     return components(links.unionByName(more)) if not more.isEmpty() else joined
