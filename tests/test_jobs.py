@@ -11,6 +11,7 @@ from phasewise.operators.concurrency import overlap_between
 from phasewise.plans import history, jobs
 from phasewise.plans.jobs_sql import JOBS_SQL
 from phasewise.sinks.versions import add_distinct_rows, newest_version, published_rows, retired_segments
+from phasewise.sources.tables import ROWS_PER_TASK, in_tasks
 
 PHASES = history.HISTORY_SCHEMA
 
@@ -114,3 +115,9 @@ def test_no_phases_give_no_groups_kinds_or_overlaps(spark, tmp_path):
     none = spark.createDataFrame([], PHASES)
     assert jobs.job_groups_of(none).isEmpty() and jobs.store_job_kinds(none, str(tmp_path / "kinds")).isEmpty()
     assert jobs.job_overlap_between_traces_of(none, spark.createDataFrame([], "trace_id long, cluster string")).isEmpty()
+
+
+def test_tasks_follow_the_rows_that_they_make(spark):
+    few = spark.range(10).coalesce(1)
+    assert in_tasks(few, 10).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert in_tasks(few, 20 * ROWS_PER_TASK + 1, "id").rdd.getNumPartitions() == 21
