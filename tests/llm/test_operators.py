@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_unknown_languages
 from phasewise.llm.language import held_out, identify, learned_profiles
-from phasewise.llm.line_duplicates import repeated_lines, without_repeated_lines
+from phasewise.llm.line_duplicates import rarest_words, repeated_lines, without_repeated_lines
 from phasewise.llm.mixing import mix, mixed_documents, source_targets
 from phasewise.llm.order_minhash import edits, near_copies
 from phasewise.llm.packing import best_fit, pack_documents, plan_sequences
@@ -172,6 +172,16 @@ def test_very_long_lines_are_compared(spark):
     assert {(r.doc_id, r.kept) for r in found} == {(1, True), (2, False)}
 
 
+def test_words_of_a_line_are_ranked_where_it_is(spark, capsys):
+    lines = spark.createDataFrame([((n, n, n), [1, 1, *range(n)]) for n in (9, 30)], "id struct<n: int, h: long, g: long>, words array<int>")
+    ranked = rarest_words(lines, 0.8)
+    assert {r.n: r["count"] for r in ranked.groupBy("id.n").count().collect()} == {9: 1 + 4, 30: 6 + 5}
+    # Whole lines are shuffled once; apart from them, only the counts of the slots.
+    capsys.readouterr()
+    ranked.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 2
+
+
 def test_documents_keep_their_own_short_lines(spark):
     line = sentence(11, 12)
     rows = [(1, line), (2, f"milk\n{line}\neggs"), (3, f"{line}\n \t\n")]
