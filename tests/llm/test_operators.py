@@ -12,8 +12,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_unknown_languages
+from phasewise.llm.buckets import shared_buckets
 from phasewise.llm.language import held_out, identify, learned_profiles
-from phasewise.llm.line_duplicates import rarest_words, repeated_lines, without_repeated_lines
+from phasewise.llm.line_duplicates import document_lines, rarest_words, repeated_lines, without_repeated_lines
 from phasewise.llm.mixing import mix, mixed_documents, source_targets
 from phasewise.llm.order_minhash import edits, near_copies
 from phasewise.llm.packing import best_fit, pack_documents, plan_sequences
@@ -182,6 +183,20 @@ def test_words_of_a_line_are_ranked_where_it_is(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 2
 
 
+def test_lines_are_split_into_words_once(spark, docs, capsys):
+    document_lines(docs).explain()
+    assert capsys.readouterr().out.count("split(lower(") == 1
+
+
+def test_buckets_are_counted_and_joined_from_one_shuffle(spark, capsys):
+    keyed = spark.range(6).selectExpr("struct(1 as n, id as h, id as g) as id", "array(id % 4, 7 + id, 7 + id) as buckets")
+    shared = shared_buckets(keyed)
+    assert sorted((r.bucket, r.id.h) for r in shared.collect()) == [(0, 0), (0, 4), (1, 1), (1, 5)]
+    capsys.readouterr()
+    shared.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_documents_keep_their_own_short_lines(spark):
     line = sentence(11, 12)
     rows = [(1, line), (2, f"milk\n{line}\neggs"), (3, f"{line}\n \t\n")]
