@@ -93,9 +93,11 @@ class Shard:
         width = max(1, int(tokens.max(initial=0)).bit_length())
         rest = tokens.astype(np.uint16 if width <= 16 else np.uint32)
         for bit in reversed(range(width)):
-            ones = (rest >> bit & 1).view(np.uint8 if rest.itemsize == 1 else rest.dtype).astype(bool)
-            sections.append(np.packbits(ones, bitorder="little").tobytes())
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            plane = np.packbits((rest & rest.dtype.type(1 << bit)).astype(bool), bitorder="little")
+            sections.append(plane.tobytes())
+            # Arrow takes the packed bits as they are, and deals faster than an array of booleans.
+            zeros, ones = (pa.Array.from_buffers(pa.bool_(), len(rest), [None, pa.py_buffer(p)]) for p in (~plane, plane))
+            rest = np.concatenate([pa.array(rest).filter(kept).to_numpy() for kept in (zeros, ones)])
         packed = [pa.compress(s, "zstd", asbytes=True) for s in sections]
         sizes = [(len(p), len(s)) for p, s in zip(packed, sections)]
         head = json.dumps({"tokens": len(tokens), "sections": sizes}).encode()
@@ -107,8 +109,8 @@ class Shard:
         for level, plane in enumerate(reversed(self.planes)):
             ones, dealt = plane.bits(), out
             out = np.empty_like(dealt)
-            out[~ones] = dealt[: plane.zeros]
-            out[ones] = dealt[plane.zeros :] | out.dtype.type(1 << level)
+            out[np.flatnonzero(~ones)] = dealt[: plane.zeros]
+            out[np.flatnonzero(ones)] = dealt[plane.zeros :] | out.dtype.type(1 << level)
         return out.astype("<u4")
 
     def token_at(self, places: Iterable[int]) -> np.ndarray:

@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from phasewise.llm.order_minhash import edits, near_copies
 from phasewise.llm.packing import best_fit, pack_documents, plan_sequences
 from phasewise.llm.quotes import linked_conversations
 from phasewise.llm.sharding import place_cells, shard_documents
-from phasewise.llm.tokens import encoder, read_vocabulary, vocabulary_path
+from phasewise.llm.tokens import PLAIN, TextEncoder, encoder, read_vocabulary, vocabulary_path
 from phasewise.llm.top_k import top_k
 from phasewise.llm.vector_duplicates import vector_duplicates
 from phasewise.llm.wavelet import Shard, read_shards, write_shards
@@ -74,6 +75,20 @@ def test_encoder_equals_whole_text_encoding(vocabulary):
         assert ids[start:end].tolist() == plain_ids(vocabulary, text)
 
 
+def test_plain_words_are_encoded_by_the_model_alone(vocabulary):
+    letters = [chr(c) for c in range(0x41, 0x2B0) if PLAIN.fullmatch(" " + chr(c))]
+    draw = random.Random(4)
+    words = [" " + "".join(draw.choices(letters, k=draw.randrange(1, 12))) for _ in range(2000)] + [" " + c for c in letters] + [" the", " Thonre"]
+    own = TextEncoder(vocabulary)
+    for word in words:
+        assert [*np.frombuffer(own.word(word), "<u4"), 0] == plain_ids(vocabulary, word), word
+    # Nothing is left for the whole tokenizer, which takes twice as long.
+    seen = []
+    own.tokenizer = SimpleNamespace(encode_batch_fast=lambda new, **_: seen.extend(new) or [])
+    own.pieces(words)
+    assert not seen
+
+
 def test_wavelet_shard_finds_tokens():
     tokens = np.random.default_rng(0).integers(0, 300, 5000).astype(np.uint32)
     shard = Shard(Shard.encode(pa.array([7]), np.array([5000]), tokens))
