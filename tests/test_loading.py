@@ -34,6 +34,19 @@ def test_loading_twice_adds_nothing(spark, lines, good, bad):
         assert stored_rows(spark, table) == len(lines)
 
 
+def test_a_first_load_reads_the_delivery_once(spark):
+    rows = [(1, "f", 1, GOOD), (1, "f", 1, IDLE), (1, None, 1, GOOD), (2, None, None, BAD), (2, "g", 1, GOOD), (2, "g", 1, GOOD)]
+    read = spark.sparkContext.accumulator(0)
+    delivery = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row), LINES)
+    table = fresh_dir(spark, "load")
+    load_phase_lines(spark, delivery, table)
+    assert read.value == len(rows)
+    # Of rows with the same file and number the greatest line counts, and a file or number can be missing.
+    found = [(r.trace_id, r.file_name, r.duration) for r in loaded_phases(spark, table).collect()]
+    assert sorted(found, key=str) == [(1, "f", 5.0), (1, None, 10.0), (2, "g", 10.0)]
+    assert loaded_bad_lines(spark, table).count() == 1
+
+
 def test_changed_line_takes_the_place_of_the_earlier(spark):
     table = fresh_dir(spark, "load")
     for line in (GOOD, BAD, GOOD, IDLE):
