@@ -40,6 +40,29 @@ def test_history_keeps_bad_lines_and_takes_nothing_twice(spark, tmp_path):
     assert [(r.file_name, r.msg_id, r.reason) for r in bad] == [("f", None, "short"), (None, 6, "blank")]
 
 
+def test_a_first_delivery_is_read_to_sort_its_lines_and_to_write_its_phases(spark, tmp_path):
+    # Made up for the test: a bad line, a repeated phase, and one that the typed phases hold too.
+    rows = [(1, "f", 1, "0;9;9;-1;0;7;1"), (None, "f", 2, "no phase"), (2, "f", 3, "1;9;8;-1;0;7;1"), (2, "g", 3, "1;9;8;-1;0;7;1"), (2, "g", 4, "start;end")]
+    read = spark.sparkContext.accumulator(0)
+    told = spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row)
+    lines = spark.createDataFrame(told, "trace_id long, file_name string, line_no long, line string")
+    typed = spark.createDataFrame([(1, "0", "9", 9.0, ["-1"], 0, ["7"], 1), (3, "0", None, None, [], None, [], None)], PHASES)
+    path = str(tmp_path / "history")
+    history.add_lines(lines, path, typed)
+    assert read.value == 2 * len(rows)
+    assert sorted(r.trace_id for r in history.history(spark, path).collect()) == [1, 2, 3]
+    assert [(r.trace_id, r.reason) for r in history.history_bad_lines(spark, path).collect()] == [(None, "short")]
+
+
+@pytest.mark.parametrize("line", ["", "start;end", "0;9;9;-1;0;7;1"])
+def test_a_history_can_begin_without_phases_or_bad_lines(spark, tmp_path, line):
+    path = str(tmp_path / "history")
+    for rows in ([], [(1, line)]):
+        history.add_lines(spark.createDataFrame(rows, "trace_id long, line string"), path)
+    assert history.history(spark, path).count() == line.startswith("0;")
+    assert history.history_bad_lines(spark, path).count() == (line == "")
+
+
 def test_many_deliveries_leave_few_segments(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "k long, x double"
     odd = [(None, None), (None, float("nan")), (1, 0.0), (1, -0.0)]
