@@ -64,11 +64,13 @@ def test_steps_do_not_change_the_sums(spark):
     assert len(sums) == 1
 
 
-def test_runs_of_an_item_are_told_apart_in_one_shuffle(spark):
+def test_runs_are_shuffled_whole_to_drop_copies_and_then_once_by_item(spark):
     # Repeated and overlapping intervals, some with the same start, and a missing key and item.
     rows = [("k", ["a", "a"], 0, 5), ("k", ["a"], 0, 5), ("k", ["a", "b"], 0, 9), ("k", ["a"], 7, 12), (None, [None], 3, 4), (None, [None], 3, 4), ("k", [], 0, 9)]
     runs = runs_by_step(spark.createDataFrame(rows, "k string, items array<string>, s long, e long"), ["k"], "items", "s", "e", 10)
-    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert ["item#" in line for line in shuffled] == [True, False]
     instants = [(r.k, r.item, at) for r in runs.collect() for at in range(r.since, r.until)]
     assert sorted(instants, key=str) == sorted([("k", "a", i) for i in range(12)] + [("k", "b", i) for i in range(9)] + [(None, None, 3)], key=str)
 
